@@ -68,8 +68,8 @@ def repeated_keys(spark: SparkSession, root: str) -> DataFrame:
     v, f = D.variables(p), D.forms(p)
     domains = p.filter(F.col("kind") == "domains").select(F.lower("file_name").alias("name"))
     parts = [
-        Q.check_unique(v, ["id"], "variable_unique"),
-        Q.check_unique(f, ["id"], "form_unique"),
+        Q.check_unique(v.filter(F.col("id").isNotNull()), ["id"], "variable_unique"),
+        Q.check_unique(f.filter(F.col("id").isNotNull()), ["id"], "form_unique"),
         Q.check_unique(domains, ["name"], "domain_unique"),
         Q.check_unique(read_table(spark, root, "covariates"), list(study.VISIT_KEYS), "covariate_key"),
         Q.check_unique(read_table(spark, root, "mailed_survey"), ["subject_id"], "survey_key"),

@@ -1,0 +1,9 @@
+-- Keys of the cohort tables used by more than one row.
+SELECT 'covariate_key' AS "check", coalesce(CAST(subject_id AS VARCHAR), 'null') || '/' || coalesce(CAST(visit_no AS VARCHAR), 'null') AS key, count(*) AS n
+FROM covariates GROUP BY subject_id, visit_no HAVING count(*) > 1
+UNION ALL
+SELECT 'survey_key', CAST(subject_id AS VARCHAR), count(*) FROM mailed_survey GROUP BY subject_id HAVING count(*) > 1
+UNION ALL
+SELECT 'recording_key', CAST(recording_id AS VARCHAR), count(*) FROM recordings GROUP BY recording_id HAVING count(*) > 1
+UNION ALL
+SELECT 'event_key', CAST(event_id AS VARCHAR), count(*) FROM resp_events GROUP BY event_id HAVING count(*) > 1
