@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cohortforge.plans import (
-    cohort_jobs, release_jobs, sleep_jobs, survey_jobs, table_jobs, visit_jobs,
+    cohort_jobs, dictionary_jobs, release_jobs, sleep_jobs, survey_jobs, table_jobs, visit_jobs,
 )
 from cohortforge.plans.reference_sql import HARMONIZED_RELEASE_SQL, reference_sql
 from frames import assert_same_rows, duckdb_result, rows, spark_rows
@@ -67,9 +69,29 @@ JOBS = {
     "covariates_lowercased": table_jobs.covariates_lowercased,
     "covariates_blank_to_null": table_jobs.covariates_blank_to_null,
     "covariates_release_round_trip": table_jobs.covariates_release_round_trip,
+    "dictionary_variables": dictionary_jobs.dictionary_variables,
+    "dictionary_forms": dictionary_jobs.dictionary_forms,
+    "dictionary_options": dictionary_jobs.dictionary_options,
+    "json_problems": dictionary_jobs.json_problems,
+    "identifier_pattern_problems": dictionary_jobs.identifier_pattern_problems,
+    "id_path_mismatches": dictionary_jobs.id_path_mismatches,
+    "choices_without_domain": dictionary_jobs.choices_without_domain,
+    "disallowed_types": dictionary_jobs.disallowed_types,
+    "size_problems": dictionary_jobs.size_problems,
+    "repeated_keys": dictionary_jobs.repeated_keys,
+    "orphan_references": dictionary_jobs.orphan_references,
 }
 
 
+@pytest.mark.parametrize("name", ["json_problems", "dictionary_options", "repeated_keys", "orphan_references",
+                                  "visit_medication_classes", "recording_architecture", "nap_test_sex_race"])
+def test_job_matches_reference_sql_on_odd_tables(spark, name):
+    odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+    got = JOBS[name](spark, odd)
+    want = duckdb_result(odd, reference_sql(name))
+    assert_same_rows(spark_rows(got), rows(want))
+
+
 @pytest.mark.parametrize("name", sorted(JOBS))
 def test_job_matches_reference_sql(spark, sf001, name):
     got = JOBS[name](spark, sf001)
