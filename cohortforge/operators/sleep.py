@@ -1,12 +1,20 @@
 """Overnight recording summaries from scored 30-second epochs and breathing events.
 
 Scoring is resolved first: an epoch scored several times counts with its
-latest scoring.  That step shuffles on (recording, epoch), which spreads even
-one very long recording over every task.  The per-recording measures are
-then partial aggregates (counts and minimums combine map-side), except wake
-after sleep onset, which needs each recording's first sleep epoch: that
-small per-recording table is joined back, broadcast when adaptive execution
-measures it small, and the count is again a partial aggregate.
+latest scoring.  That step is one aggregation keyed by (recording, epoch)
+whose map-side partial step collapses copies and rescorings, so no epoch,
+however often it was scored, lands whole in one task, and one very long
+recording spreads over every task.
+
+The resolved epochs are then summarized per (recording, segment), where a
+segment is a fixed run of 1024 epochs: a group never holds more than 1024
+rows, so the summary works on the group's array with built-in array
+functions.  A segment summary carries stage counts, its first epochs, its
+wake epochs after its own first sleep epoch and oxygen sums.  Recording
+measures combine a recording's segment summaries; wake after sleep onset
+counts all wake epochs of the segments after the one holding the first sleep
+epoch plus that segment's own count.  The epoch table is shuffled twice
+(once by epoch, once by segment) and never joined back.
 """
 
 from __future__ import annotations
@@ -16,8 +24,10 @@ from pyspark.sql import functions as F
 
 from cohortforge import study
 from cohortforge.functions.scalars import normalized_stage, null_if_nan
+from cohortforge.session import scratch_root
 
 EPOCH_KEYS = ("recording_id", "epoch")
+SEGMENT_EPOCHS = 1024
 
 
 def scoring_order() -> Column:
@@ -30,65 +40,99 @@ def scoring_order() -> Column:
     )
 
 
-def latest_epoch_scoring(epochs: DataFrame) -> DataFrame:
-    """One current scoring per (recording, epoch) with the stage normalized.
-
-    A single aggregation: `min_by` over the scoring order picks the current
-    row and `count` gives the number of scorings, exact repeats included.
-    """
-    e = epochs.select("recording_id", "epoch", "stage", null_if_nan(F.col("spo2")).alias("spo2"),
-                      "scored_at")
+def current_scorings(epochs: DataFrame) -> DataFrame:
+    """(recording_id, epoch, stage as stored, spo2, scored_at, n_scorings): the
+    current scoring of each epoch and how many rows scored it."""
+    e = epochs.select("recording_id", "epoch", "stage", null_if_nan(F.col("spo2")).alias("spo2"), "scored_at")
     picked = e.groupBy(*EPOCH_KEYS).agg(
         F.min_by(F.struct("stage", "spo2", "scored_at"), scoring_order()).alias("cur"),
         F.count(F.lit(1)).alias("n_scorings"),
     )
-    return picked.select(*EPOCH_KEYS, normalized_stage(F.col("cur.stage")).alias("stage"),
-                         F.col("cur.spo2").alias("spo2"), F.col("cur.scored_at").alias("scored_at"),
-                         "n_scorings")
+    return picked.select(*EPOCH_KEYS, F.col("cur.stage").alias("stage"), F.col("cur.spo2").alias("spo2"),
+                         F.col("cur.scored_at").alias("scored_at"), "n_scorings")
+
+
+def latest_epoch_scoring(epochs: DataFrame) -> DataFrame:
+    """One current scoring per (recording, epoch) with the stage normalized."""
+    c = current_scorings(epochs)
+    return c.select(*EPOCH_KEYS, normalized_stage(F.col("stage")).alias("stage"), "spo2", "scored_at",
+                    "n_scorings")
 
 
 def _minutes(c: Column) -> Column:
     return c.cast("double") * F.lit(study.EPOCH_MINUTES)
 
 
-def epoch_summary(current: DataFrame) -> DataFrame:
-    """Per-recording counts and first epochs of resolved scorings.
+def _count(arr: Column, cond) -> Column:
+    return F.size(F.filter(arr, cond)).cast("bigint")
+
 
-    Columns: recording_id, n_epochs, n_w, n_n1, n_n2, n_n3, n_r, first_epoch,
-    first_sleep, first_rem, and the oxygen sums over sleep epochs with a
-    valid saturation (above 0, at most 100).
+def segment_summaries(current: DataFrame) -> DataFrame:
+    """Per (recording, segment) summary of resolved epochs.
+
+    Columns: recording_id, segment, n_epochs, n_w, n_n1, n_n2, n_n3, n_r,
+    min_epoch, min_sleep, min_rem, w_after_first_sleep, n_spo2, spo2_sum,
+    spo2_min, n_below90.
     """
-    st = F.col("stage")
-    sleep = st.isin(*study.SLEEP_STAGES)
-    spo2 = F.col("spo2")
-    valid = sleep & spo2.isNotNull() & (spo2 > 0) & (spo2 <= 100)
-    return current.groupBy("recording_id").agg(
-        F.count(F.lit(1)).alias("n_epochs"),
-        F.count_if(st == "W").alias("n_w"),
-        F.count_if(st == "N1").alias("n_n1"),
-        F.count_if(st == "N2").alias("n_n2"),
-        F.count_if(st == "N3").alias("n_n3"),
-        F.count_if(st == "R").alias("n_r"),
-        F.min("epoch").alias("first_epoch"),
-        F.min(F.when(sleep, F.col("epoch"))).alias("first_sleep"),
-        F.min(F.when(st == "R", F.col("epoch"))).alias("first_rem"),
-        F.count_if(valid).alias("n_spo2"),
-        F.avg(F.when(valid, spo2)).alias("avg_spo2_sleep"),
-        F.min(F.when(valid, spo2)).alias("min_spo2_sleep"),
-        F.count_if(valid & (spo2 < 90)).alias("n_below90"),
+    stage = normalized_stage(F.col("stage"))
+    rows = current.select("recording_id", F.floor(F.col("epoch") / SEGMENT_EPOCHS).cast("int").alias("segment"),
+                          F.struct(F.col("epoch").alias("epoch"), stage.alias("st"), F.col("spo2").alias("spo2"))
+                          .alias("e"))
+    g = rows.groupBy("recording_id", "segment").agg(F.collect_list("e").alias("a"))
+    a = F.col("a")
+    sleep = list(study.SLEEP_STAGES)
+
+    def is_sleep(x):
+        return x["st"].isin(*sleep)
+
+    def valid_spo2(x):
+        return is_sleep(x) & x["spo2"].isNotNull() & (x["spo2"] > 0) & (x["spo2"] <= 100)
+
+    min_sleep = F.array_min(F.transform(F.filter(a, is_sleep), lambda x: x["epoch"]))
+    valid = F.filter(a, valid_spo2)
+    n_valid = F.size(valid).cast("bigint")
+    return g.select(
+        "recording_id", "segment",
+        F.size(a).cast("bigint").alias("n_epochs"),
+        _count(a, lambda x: x["st"] == "W").alias("n_w"),
+        _count(a, lambda x: x["st"] == "N1").alias("n_n1"),
+        _count(a, lambda x: x["st"] == "N2").alias("n_n2"),
+        _count(a, lambda x: x["st"] == "N3").alias("n_n3"),
+        _count(a, lambda x: x["st"] == "R").alias("n_r"),
+        F.array_min(F.transform(a, lambda x: x["epoch"])).alias("min_epoch"),
+        min_sleep.alias("min_sleep"),
+        F.array_min(F.transform(F.filter(a, lambda x: x["st"] == "R"), lambda x: x["epoch"])).alias("min_rem"),
+        F.coalesce(_count(a, lambda x: (x["st"] == "W") & (x["epoch"] > min_sleep)), F.lit(0).cast("bigint"))
+        .alias("w_after_first_sleep"),
+        n_valid.alias("n_spo2"),
+        F.when(n_valid > 0, F.aggregate(valid, F.lit(0.0), lambda acc, x: acc + x["spo2"])).alias("spo2_sum"),
+        F.array_min(F.transform(valid, lambda x: x["spo2"])).alias("spo2_min"),
+        _count(valid, lambda x: x["spo2"] < 90).alias("n_below90"),
     )
 
 
-def wake_after_onset(current: DataFrame, summary: DataFrame) -> DataFrame:
-    """Per recording, wake epochs after the first sleep epoch."""
-    onset = summary.select("recording_id", "first_sleep").filter(F.col("first_sleep").isNotNull())
-    w = current.filter(F.col("stage") == "W").select("recording_id", "epoch")
-    return (w.join(onset, "recording_id").filter(F.col("epoch") > F.col("first_sleep"))
-            .groupBy("recording_id").agg(F.count(F.lit(1)).alias("n_waso")))
+def combine_segments(segments: DataFrame) -> DataFrame:
+    """Per-recording counts and first epochs from segment summaries, with the
+    wake epochs after the recording's first sleep epoch (n_waso)."""
+    per_rec = segments.groupBy("recording_id").agg(
+        *[F.sum(c).alias(c) for c in ("n_epochs", "n_w", "n_n1", "n_n2", "n_n3", "n_r", "n_spo2", "n_below90")],
+        F.min("min_epoch").alias("first_epoch"), F.min("min_sleep").alias("first_sleep"),
+        F.min("min_rem").alias("first_rem"),
+        F.try_divide(F.sum("spo2_sum"), F.sum("n_spo2").cast("double")).alias("avg_spo2_sleep"),
+        F.min("spo2_min").alias("min_spo2_sleep"),
+    )
+    onset_segment = F.floor(F.col("first_sleep") / SEGMENT_EPOCHS)
+    waso = (segments.join(per_rec.select("recording_id", "first_sleep"), "recording_id")
+            .groupBy("recording_id").agg(F.sum(
+                F.when(F.col("first_sleep").isNull(), F.lit(0))
+                .when(F.col("segment") > onset_segment, F.col("n_w"))
+                .when(F.col("segment") == onset_segment, F.col("w_after_first_sleep"))
+                .otherwise(F.lit(0))).alias("n_waso")))
+    return per_rec.join(waso, "recording_id", "left")
 
 
 def architecture_columns(s: DataFrame) -> DataFrame:
-    """Sleep architecture measures from the per-recording summary with n_waso."""
+    """Sleep architecture and oxygen measures from combined segment counts."""
     tst = F.col("n_n1") + F.col("n_n2") + F.col("n_n3") + F.col("n_r")
     tst_min = _minutes(tst)
 
@@ -114,11 +158,16 @@ def architecture_columns(s: DataFrame) -> DataFrame:
 
 
 def recording_measures(epochs: DataFrame) -> DataFrame:
-    """Sleep architecture and oxygen summary of every recording with epochs."""
-    current = latest_epoch_scoring(epochs)
-    summary = epoch_summary(current)
-    waso = wake_after_onset(current, summary)
-    return architecture_columns(summary.join(waso, "recording_id", "left"))
+    """Sleep architecture and oxygen summary of every recording with epochs.
+
+    The segment summaries (one row per 1024 epochs) are checkpointed to the
+    session's shared checkpoint folder: the epoch table is then read and
+    shuffled once, although the combination uses the summaries twice, and a
+    lost executor recomputes from the checkpoint, not from the epochs.
+    """
+    scratch_root(epochs.sparkSession)
+    segments = segment_summaries(current_scorings(epochs)).checkpoint(eager=True)
+    return architecture_columns(combine_segments(segments))
 
 
 ARCHITECTURE = ("recording_id", "time_in_bed_min", "tst_min", "rem_min", "nrem_min", "pct_n1", "pct_n2",
@@ -131,21 +180,19 @@ def sleep_architecture(epochs: DataFrame) -> DataFrame:
 
 
 def oxygen_summary(epochs: DataFrame) -> DataFrame:
-    """Mean and minimum saturation during sleep and the percent of it below 90%.
-
-    Needs no wake count, so it skips the join of the architecture plan.
-    """
-    s = epoch_summary(latest_epoch_scoring(epochs))
-    return s.select(
-        "recording_id", "avg_spo2_sleep", "min_spo2_sleep",
-        F.try_divide(F.lit(100.0) * F.col("n_below90"), F.col("n_spo2").cast("double")).alias("pct_sleep_below90"),
-    )
+    """Mean and minimum saturation during sleep and the percent of it below 90%."""
+    return recording_measures(epochs).select(*OXYGEN)
 
 
-def normalized_events(events: DataFrame) -> DataFrame:
+def normalized_events(events: DataFrame, streaming: bool = False) -> DataFrame:
     """Breathing events counted once each, kind trimmed and lower-cased, only
-    apneas and hypopneas kept.  Rows sharing an event id are exact copies."""
-    e = events.dropDuplicates(["event_id"])
+    apneas and hypopneas kept.  Rows sharing an event id are exact copies.
+
+    In batch the copies collapse in a hash aggregate over the few columns
+    used; a stream keeps the seen event ids as state instead.
+    """
+    cols = ["event_id", "recording_id", "kind", "desat_pct", "duration_s"]
+    e = events.dropDuplicates(["event_id"]) if streaming else events.select(*cols).distinct()
     kind = F.lower(F.trim(F.col("kind")))
     return e.select("event_id", "recording_id", kind.alias("kind"),
                     null_if_nan(F.col("desat_pct")).alias("desat_pct"),
@@ -187,6 +234,5 @@ def respiratory_index(epochs: DataFrame, events: DataFrame, measures: DataFrame
     Events of recordings without epochs are ignored; no events gives 0.
     """
     if measures is None:
-        measures = epoch_summary(latest_epoch_scoring(epochs)).select(
-            "recording_id", _minutes(F.col("n_n1") + F.col("n_n2") + F.col("n_n3") + F.col("n_r")).alias("tst_min"))
+        measures = recording_measures(epochs)
     return respiratory_columns(measures.select("recording_id", "tst_min"), event_counts(normalized_events(events)))

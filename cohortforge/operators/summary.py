@@ -101,3 +101,51 @@ def approx_distinct(df: DataFrame, column: str, label: str, rsd: float = 0.005)
     """Approximate number of distinct non-NULL values (HyperLogLog++)."""
     return df.agg(F.approx_count_distinct(column, rsd).cast("bigint").alias("n")).select(
         F.lit(label).alias("table_name"), F.col("n").alias("n_participants"))
+
+
+def statistics_and_frequencies(df: DataFrame, measures: Sequence[str], categories: Sequence[str]) -> DataFrame:
+    """A quality listing in one aggregation: numeric statistics of `measures`
+    (section 'means') and one-way frequencies of `categories` (section 'freq').
+
+    One `GROUPING SETS` aggregate computes the overall statistics (the empty
+    set) and the counts per value of each category (one set per category)
+    in a single pass with map-side partial aggregation; each aggregated row
+    then becomes its listing rows, and the running totals are windows over
+    the few frequency rows.
+    """
+    sets = [[]] + [[c] for c in categories]
+    aggs = [F.count(F.lit(1)).alias("__n"), F.grouping_id().alias("__gid")]
+    for i, m in enumerate(measures):
+        v = null_if_nan(F.col(m).cast("double"))
+        aggs += [F.count(v).alias(f"n{i}"), F.avg(v).alias(f"mean{i}"), F.stddev_samp(v).alias(f"std{i}"),
+                 F.min(v).alias(f"min{i}"), F.max(v).alias(f"max{i}")]
+    g = df.groupingSets(sets, *categories).agg(*aggs)
+    k = len(categories)
+    overall = (1 << k) - 1
+    text = T.StringType()
+    none_d = F.lit(None).cast("double")
+    means = [F.struct(F.lit("means").alias("section"), F.lit(m).alias("variable"), F.lit(None).cast(text).alias("value"),
+                      F.col(f"n{i}").alias("n"), F.col(f"mean{i}").alias("mean"), F.col(f"std{i}").alias("std"),
+                      F.col(f"min{i}").alias("min"), F.col(f"max{i}").alias("max"))
+             for i, m in enumerate(measures)]
+    variable = F.lit(None).cast(text)
+    value = F.lit(None).cast(text)
+    for j, c in enumerate(categories):
+        gid = overall - (1 << (k - 1 - j))
+        variable = F.when(F.col("__gid") == gid, F.lit(c)).otherwise(variable)
+        value = F.when(F.col("__gid") == gid, F.col(c).cast(text)).otherwise(value)
+    freq = F.struct(F.lit("freq").alias("section"), variable.alias("variable"), value.alias("value"),
+                    F.col("__n").alias("n"), none_d.alias("mean"), none_d.alias("std"), none_d.alias("min"),
+                    none_d.alias("max"))
+    listing = g.select(F.inline(F.when(F.col("__gid") == overall, F.array(*means)).otherwise(F.array(freq))))
+    is_freq = (F.col("section") == "freq") & F.col("value").isNotNull()
+    whole = Window.partitionBy("section", "variable")
+    running = whole.orderBy(F.col("value").asc()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    nn = F.sum(F.when(is_freq, F.col("n"))).over(whole)
+    cum = F.sum(F.when(is_freq, F.col("n"))).over(running)
+    return listing.select(
+        "section", "variable", "value", "n", "mean", "std", "min", "max",
+        F.when(is_freq, F.lit(100.0) * F.col("n") / nn).alias("percent"),
+        F.when(is_freq, cum).cast("bigint").alias("cum_n"),
+        F.when(is_freq, F.lit(100.0) * cum / nn).alias("cum_percent"),
+    )

@@ -178,30 +178,39 @@ def visits_against_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def decoded_visit_labels(spark: SparkSession, root: str) -> DataFrame:
     """Coded visit values with the display name of their domain option.
 
-    Visits are unpivoted to (row, column, code) for the columns whose
-    variable names a domain that exists, then joined to the option labels;
-    the option table is small and broadcast when adaptive execution measures
-    it so.
+    The labels of the domains that visit columns name are a code list; it is
+    brought to the driver after a size check and applied as one literal map
+    per column, so the visit table is decoded in a single projection with no
+    join and no shuffle.
     """
     visits = read_table(spark, root, "visits")
     p = _parsed(spark, root)
     v = D.first_per_id(D.variables(p)).filter(F.col("id").isin(*visits.columns) & F.col("domain").isNotNull())
     lookup = D.domain_lookup(D.domain_options(p))
+    first = lookup.groupBy("domain_key", "value").agg(F.min_by("display_name", "position").alias("label"))
     cols = v.join(lookup.select("domain_key").distinct(), F.lower(v["domain"]) == F.col("domain_key")).select(
         "id", "domain_key", F.col("domain").alias("domain_name"))
-    col_rows = cols.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(col_rows) > MAX_DICTIONARY_ROWS:
+    wanted = cols.join(first, "domain_key", "left").select("id", "domain_key", "domain_name", "value", "label")
+    rows = wanted.limit(MAX_DICTIONARY_ROWS + 1).collect()
+    if len(rows) > MAX_DICTIONARY_ROWS:
         raise ValueError("dictionary too large to collect")
-    types = dict((f.name, f.dataType) for f in visits.schema.fields)
-    pairs = [F.struct(F.lit(r["id"]).alias("column"), F.lit(r["domain_key"]).alias("domain_key"),
-                      F.lit(r["domain_name"]).alias("domain"),
-                      F.nullif(Q.value_text(F.nanvl(F.col(r["id"]), F.lit(None)) if
-                                            types[r["id"]].typeName() in ("double", "float") else F.col(r["id"]),
-                                            types[r["id"]]), F.lit("")).alias("code"))
-             for r in sorted(col_rows, key=lambda r: r["id"])]
-    if not pairs:
+    columns: dict[str, tuple[str, dict]] = {}
+    for r in rows:
+        name, labels = columns.setdefault(r["id"], (r["domain_name"], {}))
+        if r["value"] is not None:
+            labels[r["value"]] = r["label"]
+    if not columns:
         return spark.createDataFrame([], "row_ord bigint, column string, domain string, code string, label string")
-    long = visits.select("row_ord", F.inline(F.array(*pairs)))
-    first = lookup.groupBy("domain_key", "value").agg(F.min_by("display_name", "position").alias("label"))
-    j = long.join(first, (long["domain_key"] == first["domain_key"]) & (long["code"] == first["value"]), "left")
-    return j.select("row_ord", "column", "domain", "code", "label")
+    types = dict((f.name, f.dataType) for f in visits.schema.fields)
+    pairs = []
+    for c in sorted(columns):
+        domain_name, labels = columns[c]
+        raw = F.col(c)
+        if types[c].typeName() in ("double", "float"):
+            raw = F.nanvl(raw, F.lit(None))
+        code = F.nullif(Q.value_text(raw, types[c]), F.lit(""))
+        mapping = F.create_map(*[x for k, lab in labels.items() for x in (F.lit(k), F.lit(lab))]) if labels \
+            else F.create_map().cast("map<string,string>")
+        pairs.append(F.struct(F.lit(c).alias("column"), F.lit(domain_name).alias("domain"), code.alias("code"),
+                              F.try_element_at(mapping, code).alias("label")))
+    return visits.select("row_ord", F.inline(F.array(*pairs)))

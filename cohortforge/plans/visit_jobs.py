@@ -15,7 +15,7 @@ from cohortforge.functions import formulas as C
 from cohortforge.functions import scalars as S
 from cohortforge.operators.clean import alias_measures, clean_missing, coerce_types
 from cohortforge.operators.summary import (
-    approx_quantiles, frequency_table, profile_columns, summarize_numeric,
+    approx_quantiles, frequency_table, profile_columns, statistics_and_frequencies, summarize_numeric,
 )
 from cohortforge.plans.visits import clean_visits, harmonize_visits
 from cohortforge.sources.tables import read_table
@@ -210,12 +210,4 @@ def release_qc_report(spark: SparkSession, root: str) -> DataFrame:
     """Quality listing of harmonized visits: statistics of fifteen measures
     (section 'means') and frequencies of five categories (section 'freq')."""
     h = harmonize_visits(read_table(spark, root, "visits"))
-    means = summarize_numeric(h, study.QC_MEASURES).select(
-        F.lit("means").alias("section"), "variable", F.lit(None).cast("string").alias("value"), "n", "mean",
-        "std", "min", "max", F.lit(None).cast("double").alias("percent"), F.lit(None).cast("bigint").alias("cum_n"),
-        F.lit(None).cast("double").alias("cum_percent"))
-    freq = frequency_table(h, study.QC_CATEGORIES).select(
-        F.lit("freq").alias("section"), "variable", "value", "n", *[F.lit(None).cast("double").alias(c) for c in
-                                                                    ("mean", "std", "min", "max")],
-        "percent", "cum_n", "cum_percent")
-    return means.unionByName(freq)
+    return statistics_and_frequencies(h, study.QC_MEASURES, study.QC_CATEGORIES)

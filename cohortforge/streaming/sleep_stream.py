@@ -38,7 +38,7 @@ from cohortforge.operators import sleep as SL
 from cohortforge.session import new_run_dir, path_exists
 from cohortforge.sources.tables import table_stream
 
-SEGMENT_EPOCHS = 1024
+SEGMENT_EPOCHS = SL.SEGMENT_EPOCHS
 
 EPOCH_SCHEMA = T.StructType([
     T.StructField("recording_id", T.LongType()),
@@ -147,7 +147,7 @@ def event_stream_counts(spark: SparkSession, root: str, out_dir: str,
                         max_files_per_trigger: int | None = None, until_done: bool = True):
     """Run the event stream into per-batch recording counts under `out_dir`."""
     ev = table_stream(spark, root, "resp_events", EVENT_SCHEMA, max_files_per_trigger)
-    counts = SL.event_counts(SL.normalized_events(ev))
+    counts = SL.event_counts(SL.normalized_events(ev, streaming=True))
     target = f"{out_dir}/event-counts"
 
     def append_batch(batch: DataFrame, batch_id: int) -> None:
@@ -167,21 +167,7 @@ def measures_from_segments(segments: DataFrame) -> DataFrame:
     latest = (segments.groupBy("recording_id", "segment")
               .agg(F.max_by(F.struct(*SUMMARY_FIELDS), "version").alias("s"))
               .select("recording_id", "segment", "s.*"))
-    per_rec = latest.groupBy("recording_id").agg(
-        *[F.sum(c).alias(c) for c in ("n_epochs", "n_w", "n_n1", "n_n2", "n_n3", "n_r", "n_spo2", "n_below90")],
-        F.min("min_epoch").alias("first_epoch"), F.min("min_sleep").alias("first_sleep"),
-        F.min("min_rem").alias("first_rem"),
-        F.try_divide(F.sum("spo2_sum"), F.sum("n_spo2").cast("double")).alias("avg_spo2_sleep"),
-        F.min("spo2_min").alias("min_spo2_sleep"),
-    )
-    onset_segment = F.floor(F.col("first_sleep") / SEGMENT_EPOCHS)
-    waso = (latest.join(per_rec.select("recording_id", "first_sleep"), "recording_id")
-            .groupBy("recording_id").agg(F.sum(
-                F.when(F.col("first_sleep").isNull(), F.lit(0))
-                .when(F.col("segment") > onset_segment, F.col("n_w"))
-                .when(F.col("segment") == onset_segment, F.col("w_after_first_sleep"))
-                .otherwise(F.lit(0))).alias("n_waso")))
-    return SL.architecture_columns(per_rec.join(waso, "recording_id", "left"))
+    return SL.architecture_columns(SL.combine_segments(latest))
 
 
 def counts_from_batches(batches: DataFrame) -> DataFrame:

@@ -80,11 +80,13 @@ JOBS = {
     "size_problems": dictionary_jobs.size_problems,
     "repeated_keys": dictionary_jobs.repeated_keys,
     "orphan_references": dictionary_jobs.orphan_references,
+    "decoded_visit_labels": dictionary_jobs.decoded_visit_labels,
 }
 
 
 @pytest.mark.parametrize("name", ["json_problems", "dictionary_options", "repeated_keys", "orphan_references",
-                                  "visit_medication_classes", "recording_architecture", "nap_test_sex_race"])
+                                  "visit_medication_classes", "recording_architecture", "nap_test_sex_race",
+                                  "decoded_visit_labels", "recording_report"])
 def test_job_matches_reference_sql_on_odd_tables(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = JOBS[name](spark, odd)
