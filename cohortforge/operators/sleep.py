@@ -8,8 +8,7 @@ recording spreads over every task.
 
 The resolved epochs are then summarized per (recording, segment), where a
 segment is a fixed run of 1024 epochs: a group never holds more than 1024
-rows, so the summary works on the group's array with built-in array
-functions.  A segment summary carries stage counts, its first epochs, its
+rows, so a window ordered by epoch within it stays small.  A segment summary carries stage counts, its first epochs, its
 wake epochs after its own first sleep epoch and oxygen sums.  Recording
 measures combine a recording's segment summaries; wake after sleep onset
 counts all wake epochs of the segments after the one holding the first sleep
@@ -19,12 +18,12 @@ epoch plus that segment's own count.  The epoch table is shuffled twice
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortforge import study
 from cohortforge.functions.scalars import normalized_stage, null_if_nan
-from cohortforge.session import scratch_root
+from cohortforge.session import new_run_dir
 
 EPOCH_KEYS = ("recording_id", "epoch")
 SEGMENT_EPOCHS = 1024
@@ -63,51 +62,40 @@ def _minutes(c: Column) -> Column:
     return c.cast("double") * F.lit(study.EPOCH_MINUTES)
 
 
-def _count(arr: Column, cond) -> Column:
-    return F.size(F.filter(arr, cond)).cast("bigint")
-
-
 def segment_summaries(current: DataFrame) -> DataFrame:
     """Per (recording, segment) summary of resolved epochs.
 
     Columns: recording_id, segment, n_epochs, n_w, n_n1, n_n2, n_n3, n_r,
     min_epoch, min_sleep, min_rem, w_after_first_sleep, n_spo2, spo2_sum,
-    spo2_min, n_below90.
+    spo2_min, n_below90.  A window over each segment (at most 1024 rows, in
+    epoch order) marks the epochs that follow a sleep epoch of the segment;
+    the aggregation then reuses the window's partitioning.
     """
-    stage = normalized_stage(F.col("stage"))
+    st = normalized_stage(F.col("stage"))
     rows = current.select("recording_id", F.floor(F.col("epoch") / SEGMENT_EPOCHS).cast("int").alias("segment"),
-                          F.struct(F.col("epoch").alias("epoch"), stage.alias("st"), F.col("spo2").alias("spo2"))
-                          .alias("e"))
-    g = rows.groupBy("recording_id", "segment").agg(F.collect_list("e").alias("a"))
-    a = F.col("a")
-    sleep = list(study.SLEEP_STAGES)
-
-    def is_sleep(x):
-        return x["st"].isin(*sleep)
-
-    def valid_spo2(x):
-        return is_sleep(x) & x["spo2"].isNotNull() & (x["spo2"] > 0) & (x["spo2"] <= 100)
-
-    min_sleep = F.array_min(F.transform(F.filter(a, is_sleep), lambda x: x["epoch"]))
-    valid = F.filter(a, valid_spo2)
-    n_valid = F.size(valid).cast("bigint")
-    return g.select(
-        "recording_id", "segment",
-        F.size(a).cast("bigint").alias("n_epochs"),
-        _count(a, lambda x: x["st"] == "W").alias("n_w"),
-        _count(a, lambda x: x["st"] == "N1").alias("n_n1"),
-        _count(a, lambda x: x["st"] == "N2").alias("n_n2"),
-        _count(a, lambda x: x["st"] == "N3").alias("n_n3"),
-        _count(a, lambda x: x["st"] == "R").alias("n_r"),
-        F.array_min(F.transform(a, lambda x: x["epoch"])).alias("min_epoch"),
-        min_sleep.alias("min_sleep"),
-        F.array_min(F.transform(F.filter(a, lambda x: x["st"] == "R"), lambda x: x["epoch"])).alias("min_rem"),
-        F.coalesce(_count(a, lambda x: (x["st"] == "W") & (x["epoch"] > min_sleep)), F.lit(0).cast("bigint"))
-        .alias("w_after_first_sleep"),
-        n_valid.alias("n_spo2"),
-        F.when(n_valid > 0, F.aggregate(valid, F.lit(0.0), lambda acc, x: acc + x["spo2"])).alias("spo2_sum"),
-        F.array_min(F.transform(valid, lambda x: x["spo2"])).alias("spo2_min"),
-        _count(valid, lambda x: x["spo2"] < 90).alias("n_below90"),
+                          "epoch", st.alias("st"), "spo2")
+    sleep = F.col("st").isin(*study.SLEEP_STAGES)
+    before = (Window.partitionBy("recording_id", "segment").orderBy("epoch")
+              .rowsBetween(Window.unboundedPreceding, -1))
+    marked = rows.withColumn("after_sleep", F.coalesce(F.max(sleep).over(before), F.lit(False)))
+    spo2 = F.col("spo2")
+    valid = sleep & spo2.isNotNull() & (spo2 > 0) & (spo2 <= 100)
+    wake = F.col("st") == "W"
+    return marked.groupBy("recording_id", "segment").agg(
+        F.count(F.lit(1)).alias("n_epochs"),
+        F.count_if(wake).alias("n_w"),
+        F.count_if(F.col("st") == "N1").alias("n_n1"),
+        F.count_if(F.col("st") == "N2").alias("n_n2"),
+        F.count_if(F.col("st") == "N3").alias("n_n3"),
+        F.count_if(F.col("st") == "R").alias("n_r"),
+        F.min("epoch").alias("min_epoch"),
+        F.min(F.when(sleep, F.col("epoch"))).alias("min_sleep"),
+        F.min(F.when(F.col("st") == "R", F.col("epoch"))).alias("min_rem"),
+        F.count_if(wake & F.col("after_sleep")).alias("w_after_first_sleep"),
+        F.count_if(valid).alias("n_spo2"),
+        F.sum(F.when(valid, spo2)).alias("spo2_sum"),
+        F.min(F.when(valid, spo2)).alias("spo2_min"),
+        F.count_if(valid & (spo2 < 90)).alias("n_below90"),
     )
 
 
@@ -160,14 +148,16 @@ def architecture_columns(s: DataFrame) -> DataFrame:
 def recording_measures(epochs: DataFrame) -> DataFrame:
     """Sleep architecture and oxygen summary of every recording with epochs.
 
-    The segment summaries (one row per 1024 epochs) are checkpointed to the
-    session's shared checkpoint folder: the epoch table is then read and
-    shuffled once, although the combination uses the summaries twice, and a
-    lost executor recomputes from the checkpoint, not from the epochs.
+    The segment summaries (one row per 1024 epochs) are written once as a
+    Parquet table in a new folder under the session's shared scratch root and
+    read back: the epoch table is then read and shuffled once, although the
+    combination uses the summaries twice, and a lost executor recomputes from
+    that table, not from the epochs.
     """
-    scratch_root(epochs.sparkSession)
-    segments = segment_summaries(current_scorings(epochs)).checkpoint(eager=True)
-    return architecture_columns(combine_segments(segments))
+    spark = epochs.sparkSession
+    path = new_run_dir(spark, "segments")
+    segment_summaries(current_scorings(epochs)).write.parquet(path)
+    return architecture_columns(combine_segments(spark.read.parquet(path)))
 
 
 ARCHITECTURE = ("recording_id", "time_in_bed_min", "tst_min", "rem_min", "nrem_min", "pct_n1", "pct_n2",
