@@ -109,20 +109,28 @@ def orphan_references(spark: SparkSession, root: str) -> DataFrame:
 
 
 def declared_schema(spark: SparkSession, root: str) -> DataFrame:
-    """The Spark type each documented variable declares (first file per id)."""
+    """The Spark type each documented variable declares (first file per id).
+
+    A choices variable is an integer column when its domain file (matched
+    without case) lists at least one option and every option value is
+    integer text; otherwise, or without a readable domain, it is text.
+    """
     p = _parsed(spark, root)
     v = D.first_per_id(D.variables(p))
-    opts = D.domain_lookup(D.domain_options(p))
+    files = D.domain_files(p)
+    opts = D.domain_options(p).join(files.select("path", "domain_key"), "path")
     per_domain = opts.groupBy("domain_key").agg(
         F.bool_and(F.coalesce(F.col("value").rlike(r"^-?[0-9]+$"), F.lit(False))).alias("all_int"))
-    j = v.join(per_domain, F.lower(v["domain"]) == per_domain["domain_key"], "left")
+    j = (v.join(files.select("domain_key"), F.lower(v["domain"]) == files["domain_key"], "left")
+         .join(per_domain.withColumnRenamed("domain_key", "opts_key"), F.col("domain_key") == F.col("opts_key"),
+               "left"))
     t = F.col("type")
     found = F.col("domain_key").isNotNull()
     spark_type = (F.when(t == "numeric", "double")
                   .when((t == "integer") & (F.col("id") == "age"), "double")
                   .when(t == "integer", "int").when(t == "identifier", "bigint").when(t == "time", "int")
                   .when(t == "text", "string").when(t == "date", "date")
-                  .when(t == "choices", F.when(found & F.col("all_int"), "int").otherwise("string")))
+                  .when(t == "choices", F.when(F.coalesce(F.col("all_int"), F.lit(False)), "int").otherwise("string")))
     return j.select("id", "type", spark_type.alias("spark_type"),
                     F.when(t == "choices", found).alias("domain_found"))
 
@@ -136,13 +144,12 @@ def codebook_tables(spark: SparkSession, root: str, out_root: str | None = None)
     p = _parsed(spark, root)
     v = D.variables(p)
     opts = D.domain_options(p)
-    lookup = D.domain_lookup(opts)
-    n_opts = lookup.groupBy("domain_key").agg(F.count(F.lit(1)).cast("int").alias("n"))
-    j = v.join(n_opts, F.lower(v["domain"]) == n_opts["domain_key"], "left")
+    files = D.domain_files(p)
+    j = v.join(files.select("domain_key", "n_options"), F.lower(v["domain"]) == files["domain_key"], "left")
     table = j.select(
         "path", "folder", "id", "display_name", "description", "type", "units", "domain", "calculation",
         F.array_join("labels", ";").alias("labels"), F.array_join("forms", ";").alias("forms"), "commonly_used",
-        F.when(F.col("type") == "choices", F.col("n")).alias("n_options"))
+        F.when(F.col("type") == "choices", F.col("n_options")).alias("n_options"))
     out_root = out_root or new_run_dir(spark, "codebook")
     write_csv(table, f"{out_root}/variables.csv")
     write_csv(opts.orderBy("domain", "position"), f"{out_root}/domains.csv")

@@ -104,3 +104,15 @@ def domain_lookup(options: DataFrame) -> DataFrame:
     share a name without case, the one with the smallest path counts."""
     files = options.groupBy(F.lower("domain").alias("domain_key")).agg(F.min("path").alias("path"))
     return options.join(files, "path").select("domain_key", "domain", "position", "value", "display_name")
+
+
+def domain_files(parsed: DataFrame) -> DataFrame:
+    """One row per domain name matched without case: `domain_key`, the file
+    that counts (smallest path), whether it parses as a list and how many
+    options it lists (NULL when it does not parse as a list)."""
+    d = parsed.filter(F.col("kind") == "domains").select(
+        F.lower("file_name").alias("domain_key"), "path",
+        F.when(json_type(F.col("doc")) == "ARRAY",
+               F.size(F.try_variant_get(F.col("doc"), "$", "array<variant>"))).alias("n_options"))
+    return d.groupBy("domain_key").agg(F.min_by(F.struct("path", "n_options"), F.col("path")).alias("f")).select(
+        "domain_key", F.col("f.path").alias("path"), F.col("f.n_options").cast("int").alias("n_options"))

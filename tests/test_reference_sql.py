@@ -81,6 +81,9 @@ JOBS = {
     "repeated_keys": dictionary_jobs.repeated_keys,
     "orphan_references": dictionary_jobs.orphan_references,
     "decoded_visit_labels": dictionary_jobs.decoded_visit_labels,
+    "declared_schema": dictionary_jobs.declared_schema,
+    "codebook_tables": dictionary_jobs.codebook_tables,
+    "release_qc_report": visit_jobs.release_qc_report,
 }
 
 
