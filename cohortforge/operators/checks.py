@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortforge import study
+from cohortforge.operators.clean import NUMBER_TEXT
 from cohortforge.sources.dictionary import json_type
 
 
@@ -112,7 +113,6 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 
 
 def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, list[str] | None]]) -> DataFrame:
@@ -121,7 +121,8 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, lis
     `documented` maps a column name to (declared type, option values of its
     domain or None).  undocumented: a column with no variable (value NULL,
     n 0).  uncastable: a value of a numeric or integer variable that does not
-    read as a number, or is not whole for an integer.  out_of_domain: a value
+    read as a decimal number once surrounding spaces are trimmed (as in
+    `coerce_types`), or is not whole for an integer.  out_of_domain: a value
     of a choices variable that is no option of its domain.  Each row is
     classified in place and only violations are aggregated, so the shuffle
     carries violation counts, not the table.
@@ -141,8 +142,9 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, lis
         rule = None
         if dtype in ("numeric", "integer"):
             if isinstance(f.dataType, T.StringType):
-                reads = c.rlike(NUMBER)
-                whole = c.try_cast("double") == F.floor(c.try_cast("double"))
+                reads = F.trim(c).rlike(NUMBER_TEXT)
+                number = F.trim(c).try_cast("double")
+                whole = number == F.floor(number)
             elif isinstance(f.dataType, T.NumericType):
                 reads = F.lit(True)
                 whole = c == F.floor(c)

@@ -84,12 +84,14 @@ JOBS = {
     "declared_schema": dictionary_jobs.declared_schema,
     "codebook_tables": dictionary_jobs.codebook_tables,
     "release_qc_report": visit_jobs.release_qc_report,
+    "visits_against_dictionary": dictionary_jobs.visits_against_dictionary,
 }
 
 
 @pytest.mark.parametrize("name", ["json_problems", "dictionary_options", "repeated_keys", "orphan_references",
                                   "visit_medication_classes", "recording_architecture", "nap_test_sex_race",
-                                  "decoded_visit_labels", "recording_report"])
+                                  "decoded_visit_labels", "recording_report",
+                                  "visits_against_dictionary", "declared_schema"])
 def test_job_matches_reference_sql_on_odd_tables(spark, name):
     odd = os.path.join(os.environ["TEST_DATA_DIR"], "odd")
     got = JOBS[name](spark, odd)
