@@ -29,36 +29,71 @@ def cell_differs(old: Column, new: Column, dtype: T.DataType, tol: float) -> Col
     return ~old.eqNullSafe(new)
 
 
+def _changes(g: DataFrame, keys: Sequence[str], fields, tol: float) -> DataFrame:
+    """Change rows of keyed (old, new) row pairs: 'added', 'removed' or one
+    'changed' row per differing column."""
+    text = T.StringType()
+    changes = [F.struct(F.lit("changed").alias("change"), F.lit(f.name).alias("column"),
+                        F.col(f"old.`{f.name}`").cast(text).alias("old_value"),
+                        F.col(f"new.`{f.name}`").cast(text).alias("new_value"),
+                        cell_differs(F.col(f"old.`{f.name}`"), F.col(f"new.`{f.name}`"), f.dataType, tol)
+                        .alias("differs"))
+               for f in fields]
+
+    def whole_key(change):
+        return F.array(F.struct(F.lit(change).alias("change"), F.lit(None).cast(text).alias("column"),
+                                F.lit(None).cast(text).alias("old_value"), F.lit(None).cast(text).alias("new_value"),
+                                F.lit(True).alias("differs")))
+
+    per_key = (F.when(F.col("has_old").isNull(), whole_key("added"))
+               .when(F.col("has_new").isNull(), whole_key("removed"))
+               .otherwise(F.array(*changes)))
+    return g.select(*keys, F.inline(per_key)).filter("differs").drop("differs")
+
+
 def compare_snapshots(df: DataFrame, keys: Sequence[str], loaded_col: str, order_col: str,
-                      cutoff, tol: float = 0.0, ignore: Sequence[str] = ()) -> DataFrame:
+                      cutoff: Column, tol: float = 0.0, ignore: Sequence[str] = ()) -> DataFrame:
     """Compare the table as loaded up to `cutoff` with the table as loaded now.
 
     Per key (NULL equal to NULL) a snapshot holds the row with the latest
     `loaded_col`, ties to the larger `order_col`.  Output rows: (keys...,
     change, column, old_value, new_value) with change 'added', 'removed' or
-    'changed' (one row per differing column).
+    'changed' (one row per differing column).  One aggregation builds both
+    snapshots, so the table is read and shuffled once.
     """
     keys = list(keys)
     ignore = set(ignore) | {loaded_col, order_col}
     fields = [f for f in df.schema.fields if f.name not in keys and f.name not in ignore]
     row = F.struct(*[F.col(f"`{f.name}`") for f in fields])
     order = F.struct(F.col(loaded_col), F.col(order_col))
-    in_old = F.col(loaded_col) <= F.lit(cutoff).cast(df.schema[loaded_col].dataType)
+    in_old = F.col(loaded_col) <= cutoff
     g = df.groupBy(*keys).agg(
         F.max_by(row, order).alias("new"),
         F.max_by(row, F.when(in_old, order)).alias("old"),
         F.max(F.when(in_old, F.lit(True))).alias("has_old"),
+        F.lit(True).alias("has_new"),
     )
-    text = T.StringType()
-    changes = [F.struct(F.lit("changed").alias("change"), F.lit(f.name).alias("column"),
-                        F.col(f"old.`{f.name}`").cast(text).alias("old_value"),
-                        F.col(f"new.`{f.name}`").cast(text).alias("new_value"),
-                        cell_differs(F.col(f"old.`{f.name}`"), F.col(f"new.`{f.name}`"), f.dataType, tol)
-                        .alias("differs"))
-               for f in fields]
-    added = F.struct(F.lit("added").alias("change"), F.lit(None).cast(text).alias("column"),
-                     F.lit(None).cast(text).alias("old_value"), F.lit(None).cast(text).alias("new_value"),
-                     F.lit(True).alias("differs"))
-    per_key = F.when(F.col("has_old").isNull(), F.array(added)).otherwise(F.array(*changes))
-    out = g.select(*keys, F.inline(per_key)).filter("differs").drop("differs")
-    return out
+    return _changes(g, keys, fields, tol)
+
+
+def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], tol: float = 0.0,
+                   ignore: Sequence[str] = ()) -> DataFrame:
+    """Compare two releases of a table that are each unique on `keys`.
+
+    The two releases are stacked with a side marker and grouped by key once,
+    so there is no join: each group holds at most one old and one new row.
+    """
+    keys = list(keys)
+    ignore = set(ignore)
+    fields = [f for f in new.schema.fields if f.name not in keys and f.name not in ignore]
+    cols = keys + [f.name for f in fields]
+    side = "__side"
+    both = old.select(*cols).withColumn(side, F.lit(0)).unionByName(new.select(*cols).withColumn(side, F.lit(1)))
+    row = F.struct(*[F.col(f"`{f.name}`") for f in fields])
+    g = both.groupBy(*keys).agg(
+        F.max_by(row, F.when(F.col(side) == 0, F.lit(1))).alias("old"),
+        F.max_by(row, F.when(F.col(side) == 1, F.lit(1))).alias("new"),
+        F.max(F.when(F.col(side) == 0, F.lit(True))).alias("has_old"),
+        F.max(F.when(F.col(side) == 1, F.lit(True))).alias("has_new"),
+    )
+    return _changes(g, keys, fields, tol)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -38,17 +36,20 @@ def participants_per_table(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
-def visit_load_cutoff(visits: DataFrame) -> dt.datetime:
+def visit_load_cutoff(visits: DataFrame) -> int:
     """A default cutoff between an initial load and later corrections: the
-    midpoint of the first and last load times."""
-    r = visits.agg(F.min("loaded_at").alias("a"), F.max("loaded_at").alias("b")).first()
-    return r["a"] + (r["b"] - r["a"]) / 2
+    midpoint of the first and last load times, in microseconds since the
+    epoch (one small aggregate action; no time zone is involved)."""
+    r = visits.agg(((F.min(F.unix_micros("loaded_at")) + F.max(F.unix_micros("loaded_at"))) / 2)
+                   .cast("bigint").alias("c")).first()
+    return r["c"]
 
 
-def visit_release_changes(spark: SparkSession, root: str, cutoff: dt.datetime | None = None,
+def visit_release_changes(spark: SparkSession, root: str, cutoff_micros: int | None = None,
                           tol: float = 0.0) -> DataFrame:
-    """Visit table as loaded up to `cutoff` compared with the table as loaded now."""
+    """Visit table as loaded up to a cutoff compared with the table as loaded now."""
     visits = read_table(spark, root, "visits")
-    if cutoff is None:
-        cutoff = visit_load_cutoff(visits)
+    if cutoff_micros is None:
+        cutoff_micros = visit_load_cutoff(visits)
+    cutoff = F.timestamp_micros(F.lit(cutoff_micros))
     return compare_snapshots(visits, list(study.VISIT_KEYS), "loaded_at", study.FILE_ORDER, cutoff, tol)

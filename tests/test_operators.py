@@ -146,3 +146,31 @@ def test_insert_constant_position(spark):
     df = spark.createDataFrame([(1, "a", 2.0)], "subject_id bigint, agency string, q double")
     assert insert_constant(df, "visit_no", 0, after="agency", dtype="int").columns == [
         "subject_id", "agency", "visit_no", "q"]
+
+
+def test_compare_tables_reports_added_removed_and_changed_cells(spark):
+    from cohortforge.operators.compare import compare_tables
+    schema = "k bigint, v int, x double, s string"
+    old = spark.createDataFrame([(1, 1, 1.0, "a"), (2, None, float("nan"), "b"), (3, 1, 100.0, None)], schema)
+    new = spark.createDataFrame([(1, 1, 1.0, "a"), (2, None, float("nan"), "c"), (3, 1, 100.5, None),
+                                 (4, 2, None, None)], schema)
+    out = {(r.k, r.change, r.column): (r.old_value, r.new_value) for r in compare_tables(old, new, ["k", "v"]).collect()}
+    assert out == {(2, "changed", "s"): ("b", "c"), (3, "changed", "x"): ("100.0", "100.5"),
+                   (4, "added", None): (None, None)}
+    loose = compare_tables(old, new, ["k", "v"], tol=0.01).collect()
+    assert {(r.k, r.change) for r in loose} == {(2, "changed"), (4, "added")}
+    gone = compare_tables(new, old, ["k", "v"]).filter("change = 'removed'").collect()
+    assert [(r.k, r.column) for r in gone] == [(4, None)]
+
+
+def test_compare_snapshots_sees_late_corrections(spark):
+    from cohortforge.operators.compare import compare_snapshots
+    # made-up load history: key 1 corrected after the cutoff, key 2 loaded after it
+    rows_ = [(1, 1, 10, "2024-01-01 00:00:00", 20.0), (1, 1, 11, "2024-03-01 00:00:00", 21.0),
+             (2, 1, 12, "2024-03-02 00:00:00", 5.0), (3, None, 13, "2024-01-02 00:00:00", 7.0)]
+    df = spark.createDataFrame(rows_, "subject_id bigint, visit_no int, row_ord bigint, t string, bmi double") \
+        .withColumn("loaded_at", F.to_timestamp("t")).drop("t")
+    out = compare_snapshots(df, ["subject_id", "visit_no"], "loaded_at", "row_ord",
+                            F.to_timestamp(F.lit("2024-02-01 00:00:00"))).collect()
+    assert {(r.subject_id, r.change, r.column, r.old_value, r.new_value) for r in out} == {
+        (1, "changed", "bmi", "20.0", "21.0"), (2, "added", None, None, None)}

@@ -85,6 +85,7 @@ JOBS = {
     "codebook_tables": dictionary_jobs.codebook_tables,
     "release_qc_report": visit_jobs.release_qc_report,
     "visits_against_dictionary": dictionary_jobs.visits_against_dictionary,
+    "visit_release_changes": cohort_jobs.visit_release_changes,
 }
 
 
