@@ -17,7 +17,7 @@ from cohortforge.plans.harmonized import harmonized_dataset, release_order
 from cohortforge.plans.surveys import harmonize_surveys, survey_dataset
 from cohortforge.plans.visits import clean_visits, harmonize_visits, mslt_dataset, visit_dataset
 from cohortforge.session import new_run_dir
-from cohortforge.sources.release import read_release, release_file, write_release
+from cohortforge.sources.release import archive_snapshot, read_release, release_file, write_release
 from cohortforge.sources.tables import read_table
 
 
@@ -125,3 +125,19 @@ def visit_release(spark: SparkSession, root: str, version: str = study.RELEASE_V
                        read_table(spark, root, "covariates"), names)
     path = write_release(ds, release_root, f"{study.STUDY}-dataset", version)
     return read_release(spark, path, ds.schema)
+
+
+def harmonized_snapshot(spark: SparkSession, root: str, archive_root: str | None = None) -> DataFrame:
+    """Archive the harmonized release as a current copy and a dated snapshot.
+
+    The snapshot date is the last visit load date (YYYYMMDD), so a rerun on
+    the same data replaces the same snapshot; reading one date back prunes
+    the archive to that partition.
+    """
+    archive_root = archive_root or new_run_dir(spark, "archive")
+    visits = read_table(spark, root, "visits")
+    day = visits.agg(F.date_format(F.max("loaded_at"), "yyyy-MM-dd").alias("d")).first()["d"]
+    df = harmonized_dataset(visits, read_table(spark, root, "mailed_survey"))
+    archive_snapshot(df, f"{archive_root}/current", f"{archive_root}/archive", day)
+    stamp = day.replace("-", "")
+    return spark.read.parquet(f"{archive_root}/archive").filter(F.col("snapshot_date") == stamp)

@@ -113,3 +113,9 @@ def test_harmonized_release_matches_reference_sql(spark, sf001):
     want = duckdb_result(sf001, HARMONIZED_RELEASE_SQL)
     assert list(got.columns) == list(want.columns)
     assert_same_rows(spark_rows(got), rows(want))
+
+
+def test_profile_matches_reference_sql(spark, sf001):
+    got = visit_jobs.visit_column_profile(spark, sf001)
+    want = duckdb_result(sf001, reference_sql("visit_column_profile"))
+    assert_same_rows(spark_rows(got), rows(want))
