@@ -17,7 +17,9 @@ from cohortforge.plans.harmonized import harmonized_dataset, release_order
 from cohortforge.plans.surveys import harmonize_surveys, survey_dataset
 from cohortforge.plans.visits import clean_visits, harmonize_visits, mslt_dataset, visit_dataset
 from cohortforge.session import new_run_dir
-from cohortforge.sources.release import archive_snapshot, read_release, release_file, write_release
+from cohortforge.sources.release import (
+    archive_snapshot, check_replaceable, read_release, release_file, write_release,
+)
 from cohortforge.sources.tables import read_table
 
 
@@ -78,6 +80,7 @@ def build_release(spark: SparkSession, root: str, release_root: str,
     """
     visits = read_table(spark, root, "visits")
     staged = f"{release_root.rstrip('/')}/{version}/_staging/clean-visits-{version}.parquet"
+    check_replaceable(spark, staged)
     clean_visits(visits).write.mode("overwrite").parquet(staged)
     shared = spark.read.parquet(staged)
 

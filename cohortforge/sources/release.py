@@ -40,19 +40,20 @@ def release_path(root: str, name: str, version: str) -> str:
     return f"{root.rstrip('/')}/{release_file(name, version)}"
 
 
-def write_csv(df: DataFrame, path: str, replace: bool = True) -> str:
-    """Write a CSV folder; replace only an earlier complete write at `path`.
-
-    An existing folder is replaced only when it carries the `_SUCCESS` marker
-    of a finished Spark write, so a path holding anything else is never
-    removed.
-    """
-    spark = df.sparkSession
+def check_replaceable(spark: SparkSession, path: str, replace: bool = True) -> None:
+    """Allow writing over `path` only when it is absent or holds a finished
+    Spark write (its `_SUCCESS` marker), so a path holding anything else is
+    never removed."""
     if path_exists(spark, path):
         if not replace:
             raise FileExistsError(path)
         if not path_exists(spark, f"{path}/_SUCCESS"):
-            raise FileExistsError(f"{path} exists and is not a finished release write")
+            raise FileExistsError(f"{path} exists and is not a finished Spark write")
+
+
+def write_csv(df: DataFrame, path: str, replace: bool = True) -> str:
+    """Write a CSV folder; replace only an earlier complete write at `path`."""
+    check_replaceable(df.sparkSession, path, replace)
     df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
     return path
 
@@ -72,9 +73,15 @@ def archive_snapshot(df: DataFrame, current_path: str, archive_path: str, snapsh
 
     The archive is one Parquet table partitioned by `snapshot_date`; dynamic
     partition overwrite replaces only the partition of the same date, so
-    earlier snapshots are kept and partition pruning reads one date.
+    earlier snapshots are kept and partition pruning reads one date.  The
+    stamped copy is made from the written current copy, so `df` is computed
+    once.
     """
+    spark = df.sparkSession
+    check_replaceable(spark, current_path)
+    check_replaceable(spark, archive_path)
     df.write.mode("overwrite").parquet(current_path)
-    stamped = df.withColumn("snapshot_date", F.date_format(F.to_date(F.lit(snapshot_date)), "yyyyMMdd"))
+    current = spark.read.parquet(current_path)
+    stamped = current.withColumn("snapshot_date", F.date_format(F.to_date(F.lit(snapshot_date)), "yyyyMMdd"))
     (stamped.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("snapshot_date").parquet(archive_path))
