@@ -19,8 +19,7 @@ from cohortforge.operators.dedupe import first_per_key
 
 def read_dictionary_files(spark: SparkSession, root: str) -> DataFrame:
     """(path, body) rows of every .json file under a dictionary folder."""
-    files = (spark.read.option("wholetext", "true").option("recursiveFileLookup", "true")
-             .option("pathGlobFilter", "*.json").text(root))
+    files = spark.read.text(root, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.json")
     prefix = root.rstrip("/").split("://")[-1].removeprefix("file:") + "/"
     # File paths are URIs: decode them (keeping a literal '+'), then keep the
     # part below the dictionary folder.
