@@ -33,6 +33,11 @@ def build_session(master: str = "local[*]", app: str = "cohortforge",
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
+        # Streaming state lives in RocksDB on local disk, not on the JVM
+        # heap, and is checkpointed incrementally.
+        .config("spark.sql.streaming.stateStore.providerClass",
+                "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+        .config("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
     )
     for key, value in (extra or {}).items():
         builder = builder.config(key, value)
@@ -71,11 +76,23 @@ def local_path(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
 
 
+def _hadoop_path(spark: SparkSession, path: str):
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through the Hadoop file system of the session."""
     if is_local_path(path):
         return os.path.exists(local_path(path))
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath)
+
+
+def is_file(spark: SparkSession, path: str) -> bool:
+    """Whether a path is a single file (not a folder)."""
+    if is_local_path(path):
+        return os.path.isfile(local_path(path))
+    fs, hpath = _hadoop_path(spark, path)
+    return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()

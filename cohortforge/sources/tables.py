@@ -7,12 +7,10 @@ does not use and pushes filters into the Parquet scan.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-from cohortforge.session import is_local_path, local_path
+from cohortforge.session import is_file
 
 
 def table_path(root: str, name: str) -> str:
@@ -54,6 +52,7 @@ def table_stream(spark: SparkSession, root: str, name: str, schema: T.StructType
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
     path = table_path(root, name)
-    if is_local_path(path) and os.path.isfile(local_path(path)):
+    if is_file(spark, path):
+        # A file source streams a folder: watch the study folder for this name.
         return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
     return reader.parquet(path)
