@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime
 import math
 import os
 
@@ -32,10 +33,12 @@ def _norm(v, digits: int):
         return tuple(_norm(x, digits) for x in v)
     if hasattr(v, "tolist"):
         return _norm(v.tolist(), digits)
+    if isinstance(v, datetime.date) and not isinstance(v, datetime.datetime):
+        return datetime.datetime(v.year, v.month, v.day)
     if isinstance(v, pd.Timestamp):
         return v.tz_convert("UTC").to_pydatetime().replace(tzinfo=None) if v.tzinfo else v.to_pydatetime()
     if hasattr(v, "tzinfo") and getattr(v, "tzinfo", None) is not None:
-        return v.astimezone(__import__("datetime").timezone.utc).replace(tzinfo=None)
+        return v.astimezone(datetime.timezone.utc).replace(tzinfo=None)
     return v
 
 
