@@ -14,6 +14,8 @@ from collections.abc import Iterable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cohortforge.operators.dedupe import KEY_PREFIX, key_columns, with_null_safe_key
+
 LEFT, RIGHT = "__l", "__r"
 MATCHED = "__matched"
 
@@ -28,23 +30,36 @@ def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 
 def left_enrich(left: DataFrame, right: DataFrame, keys: Sequence[str],
-                suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = True) -> DataFrame:
+                suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = True,
+                keep_key: bool = False) -> DataFrame:
     """Left join adding every non-key column of `right`.
 
     Non-key names present on both sides get suffixes.  Repeated right keys
-    repeat the left row, as a relational left join does.
+    repeat the left row, as a relational left join does.  Null-safe keys are
+    matched through their materialized key columns, so sides already
+    partitioned by them (deduplicated with `keep_key=True`) are not shuffled
+    again.  With `keep_key` the result keeps the left key columns, so a
+    further join on the same key reuses the partitioning as well.
     """
     keys = list(keys)
+    lcols = [c for c in left.columns if not c.startswith(KEY_PREFIX)]
+    rcols = [c for c in right.columns if not c.startswith(KEY_PREFIX)]
+    shared = (set(lcols) & set(rcols)) - set(keys)
+    if null_safe:
+        left, right = with_null_safe_key(left, keys), with_null_safe_key(right, keys)
+        pairs = key_columns(keys)
+    else:
+        pairs = keys
     l, r = left.alias(LEFT), right.alias(RIGHT)
-    shared = (set(left.columns) & set(right.columns)) - set(keys)
     cond = None
-    for k in keys:
-        c = F.col(f"{LEFT}.{k}").eqNullSafe(F.col(f"{RIGHT}.{k}")) if null_safe \
-            else F.col(f"{LEFT}.{k}") == F.col(f"{RIGHT}.{k}")
+    for k in pairs:
+        c = F.col(f"{LEFT}.{k}") == F.col(f"{RIGHT}.{k}")
         cond = c if cond is None else cond & c
-    out = [F.col(f"{LEFT}.`{c}`").alias(c + suffixes[0] if c in shared else c) for c in left.columns]
+    out = [F.col(f"{LEFT}.`{c}`").alias(c + suffixes[0] if c in shared else c) for c in lcols]
     out += [F.col(f"{RIGHT}.`{c}`").alias(c + suffixes[1] if c in shared else c)
-            for c in right.columns if c not in keys]
+            for c in rcols if c not in keys]
+    if keep_key and null_safe:
+        out += [F.col(f"{LEFT}.{k}") for k in pairs]
     return l.join(r, cond, "left").select(out)
 
 
@@ -54,7 +69,7 @@ def lookup_columns(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
     `right` must be unique on `keys`, so the left row count is kept.
     """
-    slim = right.select(*keys, *columns)
+    slim = right.select(*keys, *columns, *[c for c in right.columns if c.startswith(KEY_PREFIX)])
     return left_enrich(left, slim, keys, null_safe=null_safe)
 
 

@@ -52,8 +52,7 @@ def sleep_metric_reconciliation(spark: SparkSession, root: str) -> DataFrame:
     """Per recording and measure: reported (visit extract) vs derived (epochs)."""
     arch = SL.sleep_architecture(read_table(spark, root, "sleep_epochs"))
     recs = read_table(spark, root, "recordings").select("recording_id", "subject_id", "visit_no")
-    visits = clean_visits(read_table(spark, root, "visits")).select(
-        *study.VISIT_KEYS, *[r for r, _ in RECONCILED])
+    visits = clean_visits(read_table(spark, root, "visits"), keep_key=True)
     linked = lookup_columns(recs, visits.withColumn("__visit", F.lit(True)), study.VISIT_KEYS,
                             ["__visit", *[r for r, _ in RECONCILED]])
     j = arch.join(linked.filter(F.col("__visit")), "recording_id")

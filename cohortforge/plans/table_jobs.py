@@ -67,5 +67,5 @@ def clock_value_seconds(spark: SparkSession, root: str) -> DataFrame:
 def nap_test_sex_race(spark: SparkSession, root: str) -> DataFrame:
     """Sex and race of the matching deduplicated visit on every nap-test row."""
     m = read_table(spark, root, "mslt").select("row_ord", "subject_id", "visit_no")
-    v = clean_visits(read_table(spark, root, "visits"))
+    v = clean_visits(read_table(spark, root, "visits"), keep_key=True)
     return lookup_columns(m, v, study.VISIT_KEYS, ["sex", "race"])

@@ -16,9 +16,14 @@ from cohortforge.operators.dedupe import dedupe_first
 from cohortforge.operators.link import left_enrich, lookup_columns
 
 
-def clean_visits(visits: DataFrame) -> DataFrame:
-    """Blank strings and NaN as NULL, lower-case names, first row per visit key."""
-    return dedupe_first(lowercase_columns(clean_missing(visits)), study.VISIT_KEYS, study.FILE_ORDER)
+def clean_visits(visits: DataFrame, keep_key: bool = False) -> DataFrame:
+    """Blank strings and NaN as NULL, lower-case names, first row per visit key.
+
+    `keep_key` keeps the null-safe visit key columns the result is
+    partitioned by, for a join that follows.
+    """
+    return dedupe_first(lowercase_columns(clean_missing(visits)), study.VISIT_KEYS, study.FILE_ORDER,
+                        keep_key=keep_key)
 
 
 def visit_dataset(visits: DataFrame, drugs: DataFrame, covariates: DataFrame,
@@ -30,9 +35,9 @@ def visit_dataset(visits: DataFrame, drugs: DataFrame, covariates: DataFrame,
     covariate key repeats its visit, as in the release this reproduces.
     `clean` is an already deduplicated visit table to reuse.
     """
-    v = clean if clean is not None else clean_visits(visits)
-    d = dedupe_first(lowercase_columns(clean_missing(drugs)), study.VISIT_KEYS, study.FILE_ORDER)
-    linked = coerce_types(left_enrich(v, d, study.VISIT_KEYS), study.FREE_TEXT_YEARS)
+    v = clean if clean is not None else clean_visits(visits, keep_key=True)
+    d = dedupe_first(lowercase_columns(clean_missing(drugs)), study.VISIT_KEYS, study.FILE_ORDER, keep_key=True)
+    linked = coerce_types(left_enrich(v, d, study.VISIT_KEYS, keep_key=True), study.FREE_TEXT_YEARS)
     linked = strip_labels(linked)
     cov = select_by_manifest(clean_missing(covariates), study.VISIT_KEYS, covariate_names)
     return left_enrich(linked, cov, study.VISIT_KEYS)
@@ -81,6 +86,6 @@ def mslt_dataset(mslt: DataFrame, clean_visit_table: DataFrame,
     visit release.  Only names matching `clock_pattern` are clock times; nap
     durations in minutes are left alone.
     """
-    m = dedupe_first(lowercase_columns(clean_missing(mslt)), study.VISIT_KEYS, study.FILE_ORDER)
+    m = dedupe_first(lowercase_columns(clean_missing(mslt)), study.VISIT_KEYS, study.FILE_ORDER, keep_key=True)
     m = transform_matching(m, clock_pattern, S.parse_clock)
     return strip_labels(lookup_columns(m, clean_visit_table, study.VISIT_KEYS, ["sex", "race"]))

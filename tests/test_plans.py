@@ -36,3 +36,22 @@ def test_per_row_formulas_do_not_shuffle(spark, sf001):
 def test_dedupe_limits_rows_before_the_shuffle(spark, sf001):
     p = plan(release_jobs.harmonized_visits_table(spark, sf001))
     assert "WindowGroupLimit" in p and "Partial" in p
+
+
+def test_visit_release_shuffles_each_input_once(spark, sf001):
+    from cohortforge.operators.clean import manifest_names
+    from cohortforge.plans.visits import visit_dataset
+    from cohortforge.sources.tables import read_table
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        names = manifest_names(read_table(spark, sf001, "covariate_manifest"))
+        df = visit_dataset(read_table(spark, sf001, "visits"), read_table(spark, sf001, "visit_drugs"),
+                           read_table(spark, sf001, "covariates"), names)
+        p = plan(df)
+        # visits, drugs and covariates each cross the network once; both joins reuse it
+        assert p.count("Exchange hashpartitioning") == 3
+        assert "__nsk" not in ",".join(df.columns)
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
