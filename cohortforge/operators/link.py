@@ -31,7 +31,7 @@ def key_condition(left: DataFrame, right: DataFrame, keys: Sequence[str],
 
 def left_enrich(left: DataFrame, right: DataFrame, keys: Sequence[str],
                 suffixes: tuple[str, str] = ("_x", "_y"), null_safe: bool = True,
-                keep_key: bool = False) -> DataFrame:
+                keep_key: bool = False, right_unique: bool = True) -> DataFrame:
     """Left join adding every non-key column of `right`.
 
     Non-key names present on both sides get suffixes.  Repeated right keys
@@ -40,6 +40,13 @@ def left_enrich(left: DataFrame, right: DataFrame, keys: Sequence[str],
     partitioned by them (deduplicated with `keep_key=True`) are not shuffled
     again.  With `keep_key` the result keeps the left key columns, so a
     further join on the same key reuses the partitioning as well.
+
+    When right keys may repeat (`right_unique=False`), one key may hold a
+    large share of the right rows, and adaptive execution cannot split the
+    non-preserved side of an outer join.  The join is then an inner join,
+    whose hot partitions adaptive execution splits on either side, plus the
+    left rows with no match, found by an anti-join against the distinct right
+    keys (a hot key collapses map-side before that shuffle).
     """
     keys = list(keys)
     lcols = [c for c in left.columns if not c.startswith(KEY_PREFIX)]
@@ -60,7 +67,17 @@ def left_enrich(left: DataFrame, right: DataFrame, keys: Sequence[str],
             for c in rcols if c not in keys]
     if keep_key and null_safe:
         out += [F.col(f"{LEFT}.{k}") for k in pairs]
-    return l.join(r, cond, "left").select(out)
+    if right_unique:
+        return l.join(r, cond, "left").select(out)
+    matched = l.join(r, cond, "inner").select(out)
+    right_keys = right.select(*pairs).distinct().alias(RIGHT)
+    missing = [F.lit(None).cast(right.schema[c].dataType).alias(c + suffixes[1] if c in shared else c)
+               for c in rcols if c not in keys]
+    lonely = [F.col(f"{LEFT}.`{c}`").alias(c + suffixes[0] if c in shared else c) for c in lcols] + missing
+    if keep_key and null_safe:
+        lonely += [F.col(f"{LEFT}.{k}") for k in pairs]
+    unmatched = l.join(right_keys, cond, "left_anti").select(lonely)
+    return matched.unionByName(unmatched)
 
 
 def lookup_columns(left: DataFrame, right: DataFrame, keys: Sequence[str],

@@ -40,7 +40,7 @@ def visit_dataset(visits: DataFrame, drugs: DataFrame, covariates: DataFrame,
     linked = coerce_types(left_enrich(v, d, study.VISIT_KEYS, keep_key=True), study.FREE_TEXT_YEARS)
     linked = strip_labels(linked)
     cov = select_by_manifest(clean_missing(covariates), study.VISIT_KEYS, covariate_names)
-    return left_enrich(linked, cov, study.VISIT_KEYS)
+    return left_enrich(linked, cov, study.VISIT_KEYS, right_unique=False)
 
 
 def harmonize_visit_rows(v: DataFrame, study_name: str = study.STUDY) -> DataFrame:

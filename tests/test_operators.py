@@ -174,3 +174,24 @@ def test_compare_snapshots_sees_late_corrections(spark):
                             F.to_timestamp(F.lit("2024-02-01 00:00:00"))).collect()
     assert {(r.subject_id, r.change, r.column, r.old_value, r.new_value) for r in out} == {
         (1, "changed", "bmi", "20.0", "21.0"), (2, "added", None, None, None)}
+
+
+def test_left_enrich_with_repeated_right_keys_equals_left_join(spark, sf001):
+    from cohortforge.operators.dedupe import dedupe_first as first
+    v = first(read_table(spark, sf001, "visits")).select("subject_id", "visit_no", "row_ord", "age")
+    c = read_table(spark, sf001, "covariates").select("subject_id", "visit_no", "HbA1c", "Notes")
+    split = left_enrich(v, c, study.VISIT_KEYS, right_unique=False)
+    plain = left_enrich(v, c, study.VISIT_KEYS)
+    assert rows(split.toPandas()) == rows(plain.toPandas())
+    assert split.count() >= v.count()
+
+
+def test_left_enrich_with_a_hot_right_key(spark):
+    # made-up covariates: one visit key holds a third of all rows
+    left = spark.createDataFrame([(k, 1, float(k)) for k in range(1, 301)] + [(999, None, 0.0)],
+                                 "subject_id bigint, visit_no int, x double")
+    right = spark.createDataFrame([(1, 1, "hot")] * 150 + [(k, 1, "c") for k in range(2, 302)] + [(999, None, "n")],
+                                  "subject_id bigint, visit_no int, y string").repartition(7)
+    out = left_enrich(left, right, ["subject_id", "visit_no"], right_unique=False)
+    assert out.count() == 150 + 299 + 1
+    assert out.filter("subject_id = 999").first().y == "n"

@@ -49,8 +49,12 @@ def test_visit_release_shuffles_each_input_once(spark, sf001):
         df = visit_dataset(read_table(spark, sf001, "visits"), read_table(spark, sf001, "visit_drugs"),
                            read_table(spark, sf001, "covariates"), names)
         p = plan(df)
-        # visits, drugs and covariates each cross the network once; both joins reuse it
-        assert p.count("Exchange hashpartitioning") == 3
+        exchanges = [line for line in p.split("\n") if line.strip(" :+-").startswith("Exchange hashpartitioning")]
+        # visits, drugs and covariates each cross the network once and the joins reuse
+        # that; the fourth exchange carries the distinct covariate keys that find visits
+        # without covariates
+        assert len(exchanges) == 4
+        assert "ReusedExchange" in p
         assert "__nsk" not in ",".join(df.columns)
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
