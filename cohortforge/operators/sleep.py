@@ -1,10 +1,11 @@
 """Overnight recording summaries from scored 30-second epochs and breathing events.
 
 Scoring is resolved first: an epoch scored several times counts with its
-latest scoring.  That step is one aggregation keyed by (recording, epoch)
-whose map-side partial step collapses copies and rescorings, so no epoch,
-however often it was scored, lands whole in one task, and one very long
-recording spreads over every task.
+latest scoring.  That step ranks the scorings of each (recording, epoch)
+and keeps the first, with the ranking limited to one row per epoch in every
+input partition before the shuffle, so no epoch, however often it was
+scored, lands whole in one task, and one very long recording spreads over
+every task.
 
 The resolved epochs are then summarized per (recording, segment), where a
 segment is a fixed run of 1024 epochs: a group never holds more than 1024
@@ -29,31 +30,35 @@ EPOCH_KEYS = ("recording_id", "epoch")
 SEGMENT_EPOCHS = 1024
 
 
-def scoring_order() -> Column:
-    """Ordering of the scorings of one epoch: latest first, then smallest
-    stage text (NULL last), then smallest saturation (NULL last)."""
-    return F.struct(
-        (-F.unix_micros(F.col("scored_at"))).alias("t"),
-        F.col("stage").isNull().alias("stage_null"), F.col("stage").alias("stage"),
-        F.col("spo2").isNull().alias("spo2_null"), F.col("spo2").alias("spo2"),
-    )
+def _scorings(epochs: DataFrame) -> DataFrame:
+    return epochs.select("recording_id", "epoch", "stage", null_if_nan(F.col("spo2")).alias("spo2"), "scored_at")
 
 
-def current_scorings(epochs: DataFrame) -> DataFrame:
-    """(recording_id, epoch, stage as stored, spo2, scored_at, n_scorings): the
-    current scoring of each epoch and how many rows scored it."""
-    e = epochs.select("recording_id", "epoch", "stage", null_if_nan(F.col("spo2")).alias("spo2"), "scored_at")
-    picked = e.groupBy(*EPOCH_KEYS).agg(
-        F.min_by(F.struct("stage", "spo2", "scored_at"), scoring_order()).alias("cur"),
-        F.count(F.lit(1)).alias("n_scorings"),
-    )
-    return picked.select(*EPOCH_KEYS, F.col("cur.stage").alias("stage"), F.col("cur.spo2").alias("spo2"),
-                         F.col("cur.scored_at").alias("scored_at"), "n_scorings")
+def current_scorings(epochs: DataFrame, with_counts: bool = False) -> DataFrame:
+    """(recording_id, epoch, stage as stored, spo2, scored_at): the current
+    scoring of each epoch, the latest one, ties to the smallest stage text
+    (NULL last), then the smallest saturation (NULL last).
+
+    A ranked window keeps rank 1; Spark limits every input partition to one
+    row per epoch before the shuffle, so an epoch scored very often does not
+    land whole in one task.  `with_counts` adds n_scorings, the rows of each
+    epoch, from a hash aggregate on the same keys whose partitioning the join
+    reuses.
+    """
+    s = _scorings(epochs)
+    w = Window.partitionBy(*EPOCH_KEYS).orderBy(F.col("scored_at").desc_nulls_last(),
+                                                F.col("stage").asc_nulls_last(), F.col("spo2").asc_nulls_last())
+    rank = "__rank"
+    cur = s.withColumn(rank, F.row_number().over(w)).filter(F.col(rank) == 1).drop(rank)
+    if not with_counts:
+        return cur
+    counts = epochs.groupBy(*EPOCH_KEYS).agg(F.count(F.lit(1)).alias("n_scorings"))
+    return cur.join(counts, list(EPOCH_KEYS))
 
 
 def latest_epoch_scoring(epochs: DataFrame) -> DataFrame:
     """One current scoring per (recording, epoch) with the stage normalized."""
-    c = current_scorings(epochs)
+    c = current_scorings(epochs, with_counts=True)
     return c.select(*EPOCH_KEYS, normalized_stage(F.col("stage")).alias("stage"), "spo2", "scored_at",
                     "n_scorings")
 
