@@ -59,3 +59,12 @@ def test_visit_release_shuffles_each_input_once(spark, sf001):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_recording_report_reads_epochs_once(spark, sf001):
+    df = sleep_jobs.recording_report(spark, sf001)
+    p = plan(df)
+    # the epoch table was read once to write the segment summaries; the report
+    # combines that small table and never scans the epochs again
+    assert "sleep_epochs" not in p
+    assert "Window" not in p
