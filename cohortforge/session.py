@@ -18,18 +18,24 @@ CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
 def build_session(master: str = "local[*]", app: str = "cohortforge",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
+                  shuffle_partitions: int = 8, max_partition_bytes: str = "128m",
+                  advisory_partition_bytes: str = "128m", extra: dict | None = None) -> SparkSession:
     """Return a session with the settings the operators assume.
 
-    Adaptive execution re-plans joins and coalesces shuffle partitions at run
-    time; the session time zone is pinned to UTC because all timestamps of
-    the cohort tables are UTC.
+    Adaptive execution re-plans joins, splits skewed join partitions and
+    coalesces shuffle partitions towards `advisory_partition_bytes` at run
+    time, so `shuffle_partitions` is an upper bound sized for the largest
+    shuffle; `max_partition_bytes` sizes the input splits of file scans.  The
+    session time zone is pinned to UTC because all timestamps of the cohort
+    tables are UTC.
     """
     builder = (
         SparkSession.builder.master(master).appName(app)
         .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        .config("spark.sql.files.maxPartitionBytes", max_partition_bytes)
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
+        .config("spark.sql.adaptive.advisoryPartitionSizeInBytes", advisory_partition_bytes)
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.ui.enabled", "false")
