@@ -24,15 +24,15 @@ WITH cur AS (
     SELECT c.recording_id, count(*) AS n_waso FROM c JOIN s USING (recording_id)
     WHERE c.st = 'W' AND c.epoch > s.first_sleep GROUP BY c.recording_id
 ), arch AS (
-    SELECT s.recording_id, n * 0.5 AS time_in_bed_min, (n1 + n2 + n3 + nr) * 0.5 AS tst_min, nr * 0.5 AS rem_min,
-           (n1 + n2 + n3) * 0.5 AS nrem_min,
+    SELECT s.recording_id, n * 0.5::DOUBLE AS time_in_bed_min, (n1 + n2 + n3 + nr) * 0.5::DOUBLE AS tst_min, nr * 0.5::DOUBLE AS rem_min,
+           (n1 + n2 + n3) * 0.5::DOUBLE AS nrem_min,
            CASE WHEN n1 + n2 + n3 + nr > 0 THEN 100.0 * n1 / (n1 + n2 + n3 + nr) END AS pct_n1,
            CASE WHEN n1 + n2 + n3 + nr > 0 THEN 100.0 * n2 / (n1 + n2 + n3 + nr) END AS pct_n2,
            CASE WHEN n1 + n2 + n3 + nr > 0 THEN 100.0 * n3 / (n1 + n2 + n3 + nr) END AS pct_n3,
            CASE WHEN n1 + n2 + n3 + nr > 0 THEN 100.0 * nr / (n1 + n2 + n3 + nr) END AS pct_rem,
-           (first_sleep - first_epoch) * 0.5 AS sleep_latency_min,
-           (first_rem - first_sleep) * 0.5 AS rem_latency_min,
-           coalesce(n_waso, 0) * 0.5 AS waso_min,
+           (first_sleep - first_epoch) * 0.5::DOUBLE AS sleep_latency_min,
+           (first_rem - first_sleep) * 0.5::DOUBLE AS rem_latency_min,
+           coalesce(n_waso, 0) * 0.5::DOUBLE AS waso_min,
            100.0 * (n1 + n2 + n3 + nr) / n AS efficiency_pct,
            avg_spo2_sleep, min_spo2_sleep,
            CASE WHEN n_spo2 > 0 THEN 100.0 * n_below90 / n_spo2 END AS pct_sleep_below90
