@@ -102,3 +102,14 @@ def is_file(spark: SparkSession, path: str) -> bool:
         return os.path.isfile(local_path(path))
     fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
+
+
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under a folder (empty when absent)."""
+    if is_local_path(path):
+        p = local_path(path)
+        return sorted(os.listdir(p)) if os.path.isdir(p) else []
+    fs, hpath = _hadoop_path(spark, path)
+    if not fs.exists(hpath):
+        return []
+    return sorted(st.getPath().getName() for st in fs.listStatus(hpath))

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from cohortforge.session import path_exists
+from cohortforge.session import list_names, path_exists
 
 CSV_OPTIONS = {
     "header": "true",
@@ -79,7 +79,9 @@ def archive_snapshot(df: DataFrame, current_path: str, archive_path: str, snapsh
     """
     spark = df.sparkSession
     check_replaceable(spark, current_path)
-    check_replaceable(spark, archive_path)
+    existing = list_names(spark, archive_path)
+    if existing and not any(n.startswith("snapshot_date=") for n in existing):
+        raise FileExistsError(f"{archive_path} exists and is not a snapshot archive")
     df.write.mode("overwrite").parquet(current_path)
     current = spark.read.parquet(current_path)
     stamped = current.withColumn("snapshot_date", F.date_format(F.to_date(F.lit(snapshot_date)), "yyyyMMdd"))

@@ -195,3 +195,15 @@ def test_left_enrich_with_a_hot_right_key(spark):
     out = left_enrich(left, right, ["subject_id", "visit_no"], right_unique=False)
     assert out.count() == 150 + 299 + 1
     assert out.filter("subject_id = 999").first().y == "n"
+
+
+def test_strip_labels_and_project(spark):
+    from cohortforge.operators.clean import project, strip_labels
+    df = spark.createDataFrame([(1, 2.0, "x")], "a int, b double, c string")
+    labelled = df.select(F.col("a").alias("a", metadata={"label": "Participant"}), "b", "c")
+    assert labelled.schema["a"].metadata == {"label": "Participant"}
+    assert strip_labels(labelled).schema["a"].metadata == {}
+    out = project(df, keep=["c", "a", "b"], drop=["b"], rename={"a": "id"})
+    assert out.columns == ["c", "id"]
+    with pytest.raises(ValueError):
+        project(df, keep=["nope"])

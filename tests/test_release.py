@@ -54,3 +54,20 @@ def test_harmonized_release_is_sorted(spark, sf0001):
         wave = visit is not None and visit.startswith("S")
         return (hid, wave, (visit is None, int(visit)) if not wave and visit is not None else (True, 0), visit or "")
     assert got == sorted(got, key=key)
+
+
+def test_snapshot_rerun_replaces_only_its_date(spark, sf0001):
+    from pyspark.sql import functions as F
+    from cohortforge.sources.release import archive_snapshot
+    root = tempfile.mkdtemp(prefix="run-")
+    first = spark.createDataFrame([(1, "a"), (2, "b")], "k int, v string")
+    archive_snapshot(first, f"{root}/current", f"{root}/archive", "2024-01-31")
+    archive_snapshot(first.filter("k = 1"), f"{root}/current", f"{root}/archive", "2024-02-29")
+    archive_snapshot(first.filter("k = 2"), f"{root}/current", f"{root}/archive", "2024-02-29")
+    archive = spark.read.parquet(f"{root}/archive")
+    counts = {str(r.snapshot_date): r["count"] for r in archive.groupBy("snapshot_date").count().collect()}
+    assert counts == {"20240131": 2, "20240229": 1}
+    assert archive.filter(F.col("snapshot_date") == 20240229).first().k == 2
+    assert [r.k for r in spark.read.parquet(f"{root}/current").collect()] == [2]
+    snap = release_jobs.harmonized_snapshot(spark, sf0001, archive_root=tempfile.mkdtemp(prefix="run-"))
+    assert "PartitionFilters: [isnotnull(snapshot_date" in snap._jdf.queryExecution().executedPlan().toString()
