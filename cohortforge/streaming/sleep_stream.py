@@ -25,6 +25,7 @@ from __future__ import annotations
 import sys
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
@@ -65,34 +66,40 @@ SUMMARY_SCHEMA = (
     "w_after_first_sleep bigint, n_spo2 bigint, spo2_sum double, spo2_min double, n_below90 bigint"
 )
 SLEEP = set(study.SLEEP_STAGES)
+SCORED = set(study.SCORED_STAGES)
 
 # The state function runs in Python workers; ship this module's code with it
 # so that workers need not have the package on their path.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _current_scorings(frame: pd.DataFrame) -> pd.DataFrame:
-    """Per epoch the current scoring: latest first, then smallest stage text
-    (missing last), then smallest saturation (missing last)."""
-    f = frame.assign(stage_missing=frame["stage"].isna(), spo2_missing=frame["spo2"].isna())
-    f = f.sort_values(["epoch", "scored", "stage_missing", "stage", "spo2_missing", "spo2"],
-                      ascending=[True, False, True, True, True, True], na_position="last", kind="mergesort")
-    return f.drop_duplicates("epoch", keep="first")
-
-
-def _segment_summary(cur: pd.DataFrame) -> dict:
-    stage = cur["stage"].where(cur["stage"].notna(), "").astype(str).str.strip(" ").str.upper()
-    epoch = cur["epoch"]
-    sleep = stage.isin(SLEEP)
-    spo2 = cur["spo2"]
-    valid = sleep & spo2.notna() & (spo2 > 0) & (spo2 <= 100)
-    min_sleep = epoch[sleep].min() if sleep.any() else None
-    rem = stage == "R"
-    wake = stage == "W"
+def _current_scorings(epoch: np.ndarray, scored: np.ndarray, stage: np.ndarray, spo2: np.ndarray):
+    """Indices of the current scoring of each epoch: latest first, then the
+    smallest stage text (missing last), then the smallest saturation
+    (missing last).  Stage text is ranked through its sorted distinct values,
+    so the comparison is the plain text order."""
+    present = np.array([x is not None and x == x for x in stage], dtype=bool)
+    texts = sorted({x for x, ok in zip(stage, present) if ok})
+    rank = {t: i for i, t in enumerate(texts)}
+    stage_rank = np.array([rank[x] if ok else len(texts) for x, ok in zip(stage, present)], dtype=np.int64)
+    order = np.lexsort((spo2, stage_rank, -scored, epoch))
+    e = epoch[order]
+    first = np.ones(len(e), dtype=bool)
+    first[1:] = e[1:] != e[:-1]
+    return order[first], texts, stage_rank
+
+
+def _segment_summary(epoch: np.ndarray, stage_class: np.ndarray, spo2: np.ndarray) -> dict:
+    """Counts, first epochs and oxygen sums of the current scorings of a segment."""
+    sleep = np.isin(stage_class, list(SLEEP))
+    wake = stage_class == "W"
+    rem = stage_class == "R"
+    valid = sleep & ~np.isnan(spo2) & (spo2 > 0) & (spo2 <= 100)
+    min_sleep = int(epoch[sleep].min()) if sleep.any() else None
     return {
-        "n_epochs": len(cur), "n_w": int(wake.sum()), "n_n1": int((stage == "N1").sum()),
-        "n_n2": int((stage == "N2").sum()), "n_n3": int((stage == "N3").sum()), "n_r": int(rem.sum()),
-        "min_epoch": int(epoch.min()), "min_sleep": None if min_sleep is None else int(min_sleep),
+        "n_epochs": int(len(epoch)), "n_w": int(wake.sum()), "n_n1": int((stage_class == "N1").sum()),
+        "n_n2": int((stage_class == "N2").sum()), "n_n3": int((stage_class == "N3").sum()), "n_r": int(rem.sum()),
+        "min_epoch": int(epoch.min()), "min_sleep": min_sleep,
         "min_rem": int(epoch[rem].min()) if rem.any() else None,
         "w_after_first_sleep": int((wake & (epoch > min_sleep)).sum()) if min_sleep is not None else 0,
         "n_spo2": int(valid.sum()), "spo2_sum": float(spo2[valid].sum()) if valid.any() else None,
@@ -101,6 +108,11 @@ def _segment_summary(cur: pd.DataFrame) -> dict:
     }
 
 
+def _normalized(text: str) -> str:
+    t = text.strip(" ").upper()
+    return t if t in SCORED else ""
+
+
 def update_segment(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Merge new scorings of one segment into its state and emit its summary."""
     frames = [b[["epoch", "scored", "stage", "spo2"]] for b in batches]
@@ -108,16 +120,22 @@ def update_segment(key: tuple, batches: Iterator[pd.DataFrame], state: GroupStat
     if state.exists:
         epochs, scored, stages, spo2, version = state.get
         frames.append(pd.DataFrame({"epoch": epochs, "scored": scored, "stage": stages, "spo2": spo2}))
-    frame = pd.concat(frames, ignore_index=True)
-    frame["spo2"] = frame["spo2"].astype("float64")
-    cur = _current_scorings(frame)
+    frame = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
+    epoch = frame["epoch"].to_numpy(dtype=np.int64)
+    scored_us = frame["scored"].to_numpy(dtype=np.int64)
+    stage = frame["stage"].to_numpy(dtype=object)
+    spo2_all = frame["spo2"].to_numpy(dtype=np.float64, na_value=np.nan)
+    keep, texts, stage_rank = _current_scorings(epoch, scored_us, stage, spo2_all)
+    classes = np.array([_normalized(t) for t in texts] + [""], dtype=object)
+    cur_epoch, cur_spo2, cur_rank = epoch[keep], spo2_all[keep], stage_rank[keep]
     version += 1
     state.update((
-        [int(e) for e in cur["epoch"]], [int(s) for s in cur["scored"]],
-        [None if pd.isna(s) else s for s in cur["stage"]],
-        [None if pd.isna(v) else float(v) for v in cur["spo2"]], version,
+        cur_epoch.tolist(), scored_us[keep].tolist(),
+        [texts[r] if r < len(texts) else None for r in cur_rank.tolist()],
+        [None if np.isnan(v) else float(v) for v in cur_spo2], version,
     ))
-    row = {"recording_id": int(key[0]), "segment": int(key[1]), "version": version, **_segment_summary(cur)}
+    row = {"recording_id": int(key[0]), "segment": int(key[1]), "version": version,
+           **_segment_summary(cur_epoch, classes[cur_rank], cur_spo2)}
     yield pd.DataFrame([row])
 
 
