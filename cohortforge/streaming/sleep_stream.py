@@ -202,6 +202,13 @@ def streaming_sleep_architecture(spark: SparkSession, root: str, out_dir: str |
     return measures_from_segments(spark.read.parquet(f"{out_dir}/segments")).select(*SL.ARCHITECTURE)
 
 
+def streaming_oxygen_summary(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
+    """Oxygen saturation during sleep per recording, maintained from the epoch stream."""
+    out_dir = out_dir or new_run_dir(spark, "oxygen-stream")
+    epoch_stream_summaries(spark, root, out_dir)
+    return measures_from_segments(spark.read.parquet(f"{out_dir}/segments")).select(*SL.OXYGEN)
+
+
 def streaming_event_index(spark: SparkSession, root: str, out_dir: str | None = None) -> DataFrame:
     """Breathing event indices per recording, maintained from both streams."""
     out_dir = out_dir or new_run_dir(spark, "event-stream")

@@ -33,6 +33,12 @@ def test_stream_architecture_equals_batch(spark, sf001):
     assert_same_rows(spark_rows(got), spark_rows(want))
 
 
+def test_stream_oxygen_equals_batch(spark, sf001):
+    got = ST.streaming_oxygen_summary(spark, sf001)
+    want = SL.oxygen_summary(read_table(spark, sf001, "sleep_epochs"))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+
+
 def test_stream_event_index_equals_batch(spark, sf001):
     got = ST.streaming_event_index(spark, sf001)
     want = SL.respiratory_index(read_table(spark, sf001, "sleep_epochs"), read_table(spark, sf001, "resp_events"))
