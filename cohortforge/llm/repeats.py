@@ -106,14 +106,20 @@ def repeated_starts(contexts: np.ndarray, length: int) -> np.ndarray:
 def _anchor_rows(length: int):
     def run(batches):
         for batch in batches:
-            for i in range(batch.num_rows):
-                row = batch.slice(i, 1)
-                positions, grams = find_anchors(np.frombuffer(row.column(2)[0].as_py(), np.uint8), length)
-                if len(positions):
-                    yield pa.RecordBatch.from_arrays([
-                        pa.array(grams.view(np.int64)), pa.array(np.full(len(grams), row.column(0)[0].as_py())),
-                        pa.array(np.full(len(grams), row.column(1)[0].as_py(), np.int32)),
-                        pa.array(positions.astype(np.int32))], names=["gram", "doc", "tie", "at"])
+            docs, ties = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            found = [find_anchors(np.frombuffer(text.as_py(), np.uint8), length) for text in batch.column(2)]
+            row = np.repeat(np.arange(len(found)), [len(positions) for positions, _ in found])
+            at = np.concatenate([positions for positions, _ in found])
+            gram = np.concatenate([grams for _, grams in found]).view(np.int64)
+            # Two rows show that a gram repeats.  The others of this batch are known to and dealt out
+            # by their place, so a gram that is in a third of all documents doesn't fill one task.
+            order = np.argsort(gram, kind="stable")
+            known = np.zeros(len(gram), bool)
+            known[order[2:]] = gram[order[2:]] == gram[order[:-2]]
+            gram = np.where(known, docs[row] * 1_000_003 + at * 8_191, gram)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(gram), pa.array(known), pa.array(docs[row]), pa.array(ties[row]), pa.array(at.astype(np.int32))],
+                names=["gram", "known", "doc", "tie", "at"])
     return run
 
 
@@ -184,8 +190,8 @@ def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
     """One row (doc, tie, spans) per text with repeats; spans are (start, end) in bytes and may overlap."""
     texts = _keyed(docs).filter(F.octet_length("text") >= length).select(
         F.col("\u0001doc").alias("doc"), F.col("\u0001tie").alias("tie"), F.col("text").cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(length), "gram bigint, doc bigint, tie int, at int")
-    found = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).filter("n > 1")
+    anchors = texts.mapInArrow(_anchor_rows(length), "gram bigint, known boolean, doc bigint, tie int, at int")
+    found = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).filter("known or n > 1")
     positions = staged(found.groupBy("doc", "tie").agg(F.collect_set("at").alias("positions")), "anchors")
     count = positions.agg(F.sum(F.size("positions"))).first()[0] or 0
     around = texts.join(positions, ["doc", "tie"]).select("doc", "tie", "text", "positions").sortWithinPartitions(
