@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cohortforge.llm.columns import staged
 
 #: Documents of a leaf that are put in order at a time.
-BUCKET_ROWS = 5_000
+BUCKET_ROWS = 1_000
 
 
 def share_budget(nodes: DataFrame, parent: Sequence[str]) -> DataFrame:

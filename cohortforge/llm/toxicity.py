@@ -85,7 +85,7 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     return docs.filter(F.octet_length("text") <= max_bytes).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 8_000, max_bytes: int = 200_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_bytes: int = 200_000,
                  epochs: int = 150, rate: float = 0.1, decay: float = 2e-4) -> ToxicityModel:
     """Fit the word weights to document labels.
 
