@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortforge.llm.columns import with_text_columns
+from cohortforge.llm.columns import staged, with_text_columns
 
 SPACES = b" \t\n\v\f\r"
 SYMBOLS = b"#*$%&|<>"
@@ -74,11 +74,13 @@ def language_references(docs: DataFrame, common_words: int = 100) -> dict[str, t
         yield flush()
 
     texts = docs.select(F.coalesce("lang", F.lit("")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text"))
-    counts = texts.mapInArrow(tally, "lang string, word binary, n bigint").groupBy("lang", "word").agg(F.sum("n").alias("n"))
+    counts = staged(texts.mapInArrow(tally, "lang string, word binary, n bigint").groupBy("lang", "word").agg(
+        F.sum("n").alias("n")), "word-counts")
     is_class = F.substring("word", 1, 1) == F.lit(b" ")
     rank = F.row_number().over(Window.partitionBy("lang", is_class).orderBy(F.desc("n"), "word"))
     total = counts.filter(~is_class).groupBy("lang").agg(F.sum("n").alias("words"))
-    top = counts.withColumn("rank", rank).filter(F.col("rank") <= F.when(is_class, CLASSES).otherwise(common_words))
+    # A plain limit on the rank is applied before the shuffle, so a large language doesn't fill one task.
+    top = counts.withColumn("rank", rank).filter(F.col("rank") <= max(CLASSES, common_words))
     found: dict[str, list] = {}
     for r in top.join(total, "lang", "left").orderBy("lang", "rank").collect():
         found.setdefault(r.lang, []).append(r)

@@ -106,6 +106,8 @@ def repeated_starts(contexts: np.ndarray, length: int) -> np.ndarray:
 def _anchor_rows(length: int):
     def run(batches):
         for batch in batches:
+            if not batch.num_rows:
+                continue
             docs, ties = batch.column(0).to_numpy(), batch.column(1).to_numpy()
             found = [find_anchors(np.frombuffer(text.as_py(), np.uint8), length) for text in batch.column(2)]
             row = np.repeat(np.arange(len(found)), [len(positions) for positions, _ in found])
@@ -155,9 +157,10 @@ def _span_rows(length: int):
     reach = length - GRAM
 
     def run(batches):
-        table = pa.Table.from_batches(batches)
-        if not table.num_rows:
+        filled = [batch for batch in batches if batch.num_rows]
+        if not filled:
             return
+        table = pa.Table.from_batches(filled)
         known = table.filter(pa.compute.is_valid(table["end"])).select(["doc", "tie", "at", "end"])
         yield from known.rename_columns(["doc", "tie", "start", "end"]).to_batches()
         table = table.filter(pa.compute.is_null(table["end"])).sort_by(

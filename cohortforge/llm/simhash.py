@@ -95,14 +95,14 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
 
 
 def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
-    """`rows` (with doc_id and simhash) plus component_id."""
+    """`rows` (with doc_id and simhash) plus component_id and root, which tells groups apart."""
     # Copies collapse here, before anything is compared.
     distinct = staged(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "distinct")
     roots = connected_components(fingerprint_links(distinct.select("simhash"), max_distance))
     linked = distinct.join(roots, distinct.simhash == roots.node, "left").select(
         "simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
     groups = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return rows.join(groups.select("simhash", "component_id"), "simhash")
+    return rows.join(groups.select("simhash", "root", "component_id"), "simhash")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:
@@ -126,11 +126,9 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
     content = F.xxhash64(F.coalesce("text", F.lit("")))
     rows = staged(with_fingerprints(docs.select("doc_id", "text", content.alias("content")), shingle_words,
                                     ["doc_id", "content"]), "fingerprints")
-    stays = _grouped(rows, max_distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy(
-        F.col("component_id").alias("kept_id"), "simhash").agg(F.min("content").alias("kept_content"))
-    # The ids of different groups differ, except that several groups may lack one.
-    stays = stays.groupBy("kept_id", F.when(F.col("kept_id").isNull(), F.col("simhash")).alias("group")).agg(
-        F.min("kept_content").alias("kept_content"))
+    # One doc_id may stand for several groups, if its rows have different texts.
+    stays = _grouped(rows, max_distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
+        F.first("doc_id").alias("kept_id"), F.min("content").alias("kept_content")).select("kept_id", "kept_content")
     kept = docs.join(stays, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (content == F.col("kept_content")),
                      "left_semi")
     row = F.row_number().over(Window.partitionBy("doc_id", content).orderBy(F.lit(1)))

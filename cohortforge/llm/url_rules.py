@@ -41,12 +41,13 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], default: str
         F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"),
         F.length("path").alias("path_length"), F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest"),
         "verdict").filter("rule is not null and verdict is not null")
-    # The lengths that rules have: at most one entry for each length of a host and a path.
-    shapes = listed.select("host_length", "path_length").distinct().agg(
-        F.collect_list(F.struct("host_length", "path_length")).alias("shapes"))
+    # The lengths that rules have, one entry at most for each length of a host and of a path.
+    shapes = [F.struct(F.lit(r.host_length).alias("host_length"), F.lit(r.path_length).alias("path_length"))
+              for r in listed.select("host_length", "path_length").distinct().collect()]
+    none = F.array().cast("array<struct<host_length:int,path_length:int>>")
     host, path = url_parts(F.col("url"))
     urls = pages.select(host.alias("host"), path.alias("path")).distinct()
-    expressions = urls.join(F.broadcast(shapes)).select("host", "path", F.explode("shapes").alias("s")).filter(
+    expressions = urls.select("host", "path", F.explode(F.array(*shapes) if shapes else none).alias("s")).filter(
         (F.length("path") >= F.col("s.path_length"))
         & ((F.length("host") == F.col("s.host_length"))
            | (F.expr("substr(host, -s.host_length - 1, 1)") == ".") & (F.length("host") > F.col("s.host_length")))

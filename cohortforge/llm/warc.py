@@ -13,6 +13,7 @@ import json
 import uuid
 from dataclasses import dataclass
 from datetime import datetime, timezone
+from io import BufferedReader
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -148,7 +149,7 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as raw:
-                stream = gzip.open(raw) if path.endswith(".gz") else raw
+                stream = gzip.open(raw) if path.endswith(".gz") else BufferedReader(raw)
                 while (headers := read_headers(stream)) is not None:
                     row, length = header_row(headers), int(headers.get("content-length", 0))
                     wanted = self.wanted(row)
@@ -224,11 +225,11 @@ def read_archive(spark: SparkSession, path: str, payload: bool = True) -> DataFr
     return spark.read.format("warc").schema(SCHEMA if payload else HEADERS_SCHEMA).load(path)
 
 
-def write_archive(records: DataFrame, path: str) -> None:
-    """Write records with the columns of SCHEMA to a new archive folder."""
+def write_archive(records: DataFrame, path: str, suffix: str = ".warc.gz") -> None:
+    """Write records with the columns of SCHEMA to a new archive folder; suffix `.warc` writes plain files."""
     records.sparkSession.dataSource.register(WarcSource)
     names = [c.split()[0] for c in SCHEMA.split(", ")]
-    records.select(*names).write.format("warc").mode("append").save(path)
+    records.select(*names).write.format("warc").mode("append").option("suffix", suffix).save(path)
 
 
 def with_revisits(records: DataFrame, order_by: str, min_bytes: int) -> DataFrame:
