@@ -123,7 +123,7 @@ def parse_clock(c: str | Column) -> Column:
     padded = _padded_clock(c)
     hours = padded.substr(1, 2).cast("int")
     minutes = padded.substr(3, 2).cast("int")
-    valid = padded.rlike(r"^[0-9]{4}$") & (hours <= 23) & (minutes <= 59)
+    valid = padded.rlike(r"^[0-9]{4}\z") & (hours <= 23) & (minutes <= 59)
     return (F.when(padded == "2400", F.lit(86400))
             .when(valid, hours * 3600 + minutes * 60))
 

@@ -115,17 +115,17 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
 
 
 
-def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, list[str] | None]]) -> DataFrame:
+def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, bool]], options: DataFrame) -> DataFrame:
     """(rule, column, value, n) of a table checked against its dictionary.
 
-    `documented` maps a column name to (declared type, option values of its
-    domain or None).  undocumented: a column with no variable (value NULL,
+    `documented` maps a column name to (declared type, whether its domain lists
+    options); `options` holds these as (column, value).  undocumented: a column with no variable (value NULL,
     n 0).  uncastable: a value of a numeric or integer variable that does not
     read as a decimal number once surrounding spaces are trimmed (as in
     `coerce_types`), or is not whole for an integer.  out_of_domain: a value
     of a choices variable that is no option of its domain.  Each row is
-    classified in place and only violations are aggregated, so the shuffle
-    carries violation counts, not the table.
+    classified in place and its violations and codes are counted before the
+    shuffle; only distinct codes are looked up among the options.
     """
     violations = []
     undocumented = []
@@ -134,7 +134,7 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, lis
         if meta is None:
             undocumented.append(f.name)
             continue
-        dtype, options = meta
+        dtype, has_options = meta
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.nanvl(c, F.lit(None).cast("double"))
@@ -152,8 +152,8 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, lis
                 reads, whole = F.lit(False), F.lit(False)
             bad = ~reads | (~whole if dtype == "integer" else F.lit(False))
             rule = F.when(c.isNotNull() & bad, F.lit("uncastable"))
-        elif dtype == "choices" and options is not None:
-            rule = F.when(c.isNotNull() & ~text.isin(*options), F.lit("out_of_domain"))
+        elif dtype == "choices" and has_options:
+            rule = F.when(c.isNotNull(), F.lit("out_of_domain"))
         if rule is not None:
             violations.append(F.when(rule.isNotNull(), F.struct(rule.alias("rule"), F.lit(f.name).alias("column"),
                                                               text.alias("value"))))
@@ -163,5 +163,6 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, lis
     if violations:
         found = (df.select(F.explode(F.array_compact(F.array(*violations))).alias("v")).select("v.*")
                  .groupBy("rule", "column", "value").agg(F.count(F.lit(1)).alias("n")))
-        out = out.unionByName(found)
+        known = options.withColumn("rule", F.lit("out_of_domain"))
+        out = out.unionByName(found.join(known, ["rule", "column", "value"], "left_anti"))
     return out

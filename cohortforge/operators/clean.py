@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 
 from cohortforge.functions.scalars import null_if_blank, null_if_nan
 
-NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)$"
+NUMBER_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)\z"
 
 
 def lowercase_columns(df: DataFrame) -> DataFrame:
@@ -134,13 +134,15 @@ def select_by_manifest(df: DataFrame, keys: Iterable[str], names: Iterable[str])
                      + [F.col(by_lower[low]).alias(low) for low in chosen])
 
 
-def manifest_names(manifest: DataFrame, column: str = "id", limit: int = 100_000) -> list[str]:
-    """The names listed in a manifest table, in table order.
+def manifest_names(manifest: DataFrame, columns: Iterable[str], column: str = "id") -> list[str]:
+    """The columns that a manifest table names (without case), in table order.
 
-    A manifest is a short code list; its size is checked before it is brought
-    to the driver.
+    A name that matches no column is an error.  Each column is brought to the
+    driver once, however long the manifest is.
     """
-    rows = manifest.select(column).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"manifest holds more than {limit} names")
-    return [r[0] for r in rows if r[0] is not None]
+    names = manifest.select(F.lower(column).alias("name"), F.monotonically_increasing_id().alias("at")).filter(
+        "name is not null")
+    known = F.col("name").isin(*{c.lower() for c in columns})
+    if stray := names.filter(~known).first():
+        raise ValueError(f"manifest names {stray['name']!r}, which is no column")
+    return [r["name"] for r in names.groupBy("name").agg(F.min("at").alias("at")).orderBy("at").collect()]

@@ -1,10 +1,8 @@
 """Medication classes: drug flags grouped by effect into class flags.
 
-The drug-to-class map is a code list.  When it is small (checked), it is
-brought to the driver and each class becomes one expression over the drug
-columns, so classifying a visit is a projection with no shuffle.  A larger
-map takes the distributed path: the flags are unpivoted to long rows and
-joined to the map, and the class flags are a grouped aggregate.
+The result has a row for every visit and class, so each class becomes one
+expression over the drug columns and classifying a visit is a projection with
+no shuffle.  Only map entries that name a drug column are brought to the driver.
 """
 
 from __future__ import annotations
@@ -14,27 +12,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-MAX_INLINE_ENTRIES = 20_000
 
-
-def class_members(drug_classes: DataFrame, columns: Sequence[str],
-                  limit: int = MAX_INLINE_ENTRIES) -> dict[str, list[str]] | None:
-    """Class -> drug columns (matched without case), or None when the map is
-    larger than `limit` entries.  Entries naming no column are ignored; every
-    class listed keeps an entry, even with no matching column."""
-    rows = drug_classes.select("drug", "class").distinct().limit(limit + 1).collect()
-    if len(rows) > limit:
-        return None
+def class_members(drug_classes: DataFrame, columns: Sequence[str]) -> dict[str, list[str]]:
+    """Class -> drug columns (matched without case).  Entries naming no column
+    are ignored; every class listed keeps an entry, even with no matching column."""
     by_lower = {c.lower(): c for c in columns}
-    members: dict[str, list[str]] = {}
-    for r in sorted(rows, key=lambda r: (r["class"], str(r["drug"]))):
-        if r["class"] is None:
-            continue
-        cols = members.setdefault(r["class"], [])
-        c = by_lower.get((r["drug"] or "").lower())
-        if c is not None and c not in cols:
-            cols.append(c)
-    return members
+    known = F.when(F.lower("drug").isin(*by_lower), F.lower("drug"))
+    rows = drug_classes.filter(F.col("class").isNotNull()).groupBy("class").agg(F.collect_set(known).alias("drugs")).collect()
+    return {r["class"]: [by_lower[d] for d in sorted(r["drugs"])] for r in sorted(rows, key=lambda r: r["class"])}
 
 
 def class_flag(cols: Sequence[str]) -> Column:
@@ -51,29 +36,10 @@ def class_flag(cols: Sequence[str]) -> Column:
 
 def medication_classes(drugs: DataFrame, drug_classes: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per drugs row and class: (keys..., class, flag)."""
-    flag_cols = [c for c in drugs.columns if c not in keys]
-    members = class_members(drug_classes, flag_cols)
-    if members is not None:
-        rows = [F.struct(F.lit(cls).alias("class"), class_flag(cols).alias("flag"))
-                for cls, cols in members.items()]
-        return drugs.select(*keys, F.inline(F.array(*rows)))
-    return _medication_classes_join(drugs, drug_classes, keys, flag_cols)
-
-
-def _medication_classes_join(drugs, drug_classes, keys, flag_cols):
-    """Distributed path for a large map: long flag rows joined to the map.
-
-    Only classes with at least one drug column get rows here.
-    """
-    row_id = "__row_id"
-    d = drugs.withColumn(row_id, F.monotonically_increasing_id())
-    long = d.select(row_id, *keys, F.inline(F.array(*[
-        F.struct(F.lit(c.lower()).alias("drug"), F.col(c).alias("value")) for c in flag_cols])))
-    cmap = drug_classes.select(F.lower("drug").alias("drug"), "class").distinct()
-    hits = long.join(cmap, "drug").groupBy(row_id, *keys, "class").agg(
-        F.max(F.col("value") == 1).alias("any"), F.min(F.col("value").isNotNull()).alias("known"))
-    flag = F.when(F.col("any"), 1).when(F.col("known"), 0).cast("int")
-    return hits.select(*keys, "class", flag.alias("flag"))
+    members = class_members(drug_classes, [c for c in drugs.columns if c not in keys])
+    rows = [F.struct(F.lit(cls).alias("class"), class_flag(cols).alias("flag")) for cls, cols in members.items()]
+    none = F.array().cast("array<struct<class:string,flag:int>>")
+    return drugs.select(*keys, F.inline(F.array(*rows) if rows else none))
 
 
 def class_prevalence(flags: DataFrame) -> DataFrame:

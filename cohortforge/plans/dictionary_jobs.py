@@ -13,8 +13,6 @@ from cohortforge.sources import dictionary as D
 from cohortforge.sources.release import write_csv
 from cohortforge.sources.tables import read_table
 
-MAX_DICTIONARY_ROWS = 200_000
-
 
 def _parsed(spark: SparkSession, root: str) -> DataFrame:
     return D.parse(read_table(spark, root, "dict_files"))
@@ -120,7 +118,7 @@ def declared_schema(spark: SparkSession, root: str) -> DataFrame:
     files = D.domain_files(p)
     opts = D.domain_options(p).join(files.select("path", "domain_key"), "path")
     per_domain = opts.groupBy("domain_key").agg(
-        F.bool_and(F.coalesce(F.col("value").rlike(r"^-?[0-9]+$"), F.lit(False))).alias("all_int"))
+        F.bool_and(F.coalesce(F.col("value").rlike(r"^-?[0-9]+\z"), F.lit(False))).alias("all_int"))
     j = (v.join(files.select("domain_key"), F.lower(v["domain"]) == files["domain_key"], "left")
          .join(per_domain.withColumnRenamed("domain_key", "opts_key"), F.col("domain_key") == F.col("opts_key"),
                "left"))
@@ -157,67 +155,50 @@ def codebook_tables(spark: SparkSession, root: str, out_root: str | None = None)
     return table
 
 
-def documented_columns(spark: SparkSession, root: str, columns: list[str]) -> dict:
-    """Declared type and domain options of the given columns, from the
-    dictionary (first file per id, domains matched without case).
+def documented_columns(spark: SparkSession, root: str, columns: list[str]) -> tuple[dict, DataFrame]:
+    """Declared type of the given columns and whether their domain lists options,
+    and a table (column, value) of these options.
 
-    The dictionary is metadata, bounded by the number of documented columns
-    and their code lists; its size is checked before it is collected.
+    The first file per id counts and domains are matched without case.  One row
+    per column is brought to the driver; the options, however many, stay a table.
     """
     p = _parsed(spark, root)
     v = D.first_per_id(D.variables(p)).filter(F.col("id").isin(*columns))
-    opts = D.domain_lookup(D.domain_options(p))
-    meta = v.select("id", "type", F.lower("domain").alias("domain_key"))
-    j = meta.join(opts.select("domain_key", "value"), "domain_key", "left").groupBy("id", "type").agg(
-        F.max(F.col("value").isNotNull()).alias("found"), F.collect_set("value").alias("values"))
-    rows = j.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("dictionary too large to collect")
-    return {r["id"]: (r["type"], list(r["values"]) if r["found"] else None) for r in rows}
+    meta = v.select(F.col("id").alias("column"), "type", F.lower("domain").alias("domain_key"))
+    values = D.domain_lookup(D.domain_options(p)).filter("value is not null").select("domain_key", "value").distinct()
+    types = meta.join(values.select("domain_key").distinct().withColumn("found", F.lit(True)), "domain_key", "left")
+    return ({r["column"]: (r["type"], bool(r["found"])) for r in types.collect()},
+            meta.join(values, "domain_key").select("column", "value"))
 
 
 def visits_against_dictionary(spark: SparkSession, root: str) -> DataFrame:
     """The visit extract checked against the dictionary."""
     visits = read_table(spark, root, "visits")
-    return Q.check_against_dictionary(visits, documented_columns(spark, root, visits.columns))
+    return Q.check_against_dictionary(visits, *documented_columns(spark, root, visits.columns))
 
 
 def decoded_visit_labels(spark: SparkSession, root: str) -> DataFrame:
     """Coded visit values with the display name of their domain option.
 
-    The labels of the domains that visit columns name are a code list; it is
-    brought to the driver after a size check and applied as one literal map
-    per column, so the visit table is decoded in a single projection with no
-    join and no shuffle.
+    Visits are turned into one row per coded column and joined to the labels by
+    column and code; Spark broadcasts the labels when it finds them small.
     """
     visits = read_table(spark, root, "visits")
     p = _parsed(spark, root)
     v = D.first_per_id(D.variables(p)).filter(F.col("id").isin(*visits.columns) & F.col("domain").isNotNull())
     lookup = D.domain_lookup(D.domain_options(p))
     first = lookup.groupBy("domain_key", "value").agg(F.min_by("display_name", "position").alias("label"))
-    cols = v.join(lookup.select("domain_key").distinct(), F.lower(v["domain"]) == F.col("domain_key")).select(
-        "id", "domain_key", F.col("domain").alias("domain_name"))
-    wanted = cols.join(first, "domain_key", "left").select("id", "domain_key", "domain_name", "value", "label")
-    rows = wanted.limit(MAX_DICTIONARY_ROWS + 1).collect()
-    if len(rows) > MAX_DICTIONARY_ROWS:
-        raise ValueError("dictionary too large to collect")
-    columns: dict[str, tuple[str, dict]] = {}
-    for r in rows:
-        name, labels = columns.setdefault(r["id"], (r["domain_name"], {}))
-        if r["value"] is not None:
-            labels[r["value"]] = r["label"]
-    if not columns:
-        return spark.createDataFrame([], "row_ord bigint, column string, domain string, code string, label string")
-    types = dict((f.name, f.dataType) for f in visits.schema.fields)
+    named = v.select(F.col("id").alias("column"), F.col("domain").alias("domain_name"), F.lower("domain").alias("domain_key"))
+    coded = named.join(lookup.select("domain_key").distinct(), "domain_key")
+    types = {f.name: f.dataType for f in visits.schema.fields}
     pairs = []
-    for c in sorted(columns):
-        domain_name, labels = columns[c]
-        raw = F.col(c)
-        if types[c].typeName() in ("double", "float"):
+    for r in coded.orderBy("column").collect():         # at most one row per visit column
+        raw = F.col(r["column"])
+        if types[r["column"]].typeName() in ("double", "float"):
             raw = F.nanvl(raw, F.lit(None))
-        code = F.nullif(Q.value_text(raw, types[c]), F.lit(""))
-        mapping = F.create_map(*[x for k, lab in labels.items() for x in (F.lit(k), F.lit(lab))]) if labels \
-            else F.create_map().cast("map<string,string>")
-        pairs.append(F.struct(F.lit(c).alias("column"), F.lit(domain_name).alias("domain"), code.alias("code"),
-                              F.try_element_at(mapping, code).alias("label")))
-    return visits.select("row_ord", F.inline(F.array(*pairs)))
+        code = F.nullif(Q.value_text(raw, types[r["column"]]), F.lit(""))
+        pairs.append(F.struct(F.lit(r["column"]).alias("column"), F.lit(r["domain_name"]).alias("domain"), code.alias("code")))
+    none = F.array().cast("array<struct<column:string,domain:string,code:string>>")
+    codes = visits.select("row_ord", F.inline(F.array(*pairs) if pairs else none))
+    labels = named.join(first, "domain_key").select("column", F.col("value").alias("code"), "label")
+    return codes.join(labels, ["column", "code"], "left").select("row_ord", "column", "domain", "code", "label")

@@ -7,7 +7,7 @@ the release would load.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -18,7 +18,7 @@ from cohortforge.plans.surveys import harmonize_surveys, survey_dataset
 from cohortforge.plans.visits import clean_visits, harmonize_visits, mslt_dataset, visit_dataset
 from cohortforge.session import new_run_dir
 from cohortforge.sources.release import (
-    archive_snapshot, check_replaceable, read_release, release_file, write_release,
+    archive_snapshot, read_release, release_file, write_release,
 )
 from cohortforge.sources.tables import read_table
 
@@ -45,7 +45,8 @@ def harmonized_release(spark: SparkSession, root: str, version: str = study.RELE
     release_root = release_root or new_run_dir(spark, "release")
     df = harmonized_dataset(read_table(spark, root, "visits"), read_table(spark, root, "mailed_survey"))
     path = write_release(df, release_root, f"{study.STUDY}-harmonized-dataset", version)
-    return read_release(spark, path, study.HARMONIZED_SCHEMA)
+    # Part files are read in any order, so the table is put in order again.
+    return release_order(read_release(spark, path, study.HARMONIZED_SCHEMA))
 
 
 def survey_release(spark: SparkSession, root: str, version: str = study.RELEASE_VERSION,
@@ -63,7 +64,7 @@ def mslt_release(spark: SparkSession, root: str, version: str = study.RELEASE_VE
                  release_root: str | None = None) -> DataFrame:
     """Write the nap-test and diary release and return it as read back."""
     release_root = release_root or new_run_dir(spark, "release")
-    ds = mslt_dataset(read_table(spark, root, "mslt"), clean_visits(read_table(spark, root, "visits")))
+    ds = mslt_dataset(read_table(spark, root, "mslt"), clean_visits(read_table(spark, root, "visits"), keep_key=True))
     path = write_release(ds, release_root, f"{study.STUDY}-mslt-dataset", version)
     return read_release(spark, path, ds.schema)
 
@@ -73,18 +74,18 @@ def build_release(spark: SparkSession, root: str, release_root: str,
     """Build and write the four release datasets of one version.
 
     The deduplicated visit table feeds the visit, nap-test and harmonized
-    files; it is written once as a Parquet table under the release root and
+    files; it is written once as a Parquet table in the scratch folder and
     read back, which cuts its lineage so that a lost executor recomputes
     from that table rather than from the raw extract.  A rerun of the same
     version replaces the four files.  Returns (dataset, path, row count).
     """
     visits = read_table(spark, root, "visits")
-    staged = f"{release_root.rstrip('/')}/{version}/_staging/clean-visits-{version}.parquet"
-    check_replaceable(spark, staged)
-    clean_visits(visits).write.mode("overwrite").parquet(staged)
+    staged = new_run_dir(spark, "clean-visits")
+    clean_visits(visits).write.parquet(staged)
     shared = spark.read.parquet(staged)
 
-    names = manifest_names(read_table(spark, root, "covariate_manifest"))
+    names = manifest_names(read_table(spark, root, "covariate_manifest"),
+                           read_table(spark, root, "covariates").columns)
     survey_raw = _file_order(read_table(spark, root, "mailed_survey"))
     datasets = {
         "dataset": visit_dataset(visits, read_table(spark, root, "visit_drugs"),
@@ -99,9 +100,9 @@ def build_release(spark: SparkSession, root: str, release_root: str,
     written = []
     for label in study.RELEASE_DATASETS:
         df = datasets[label]
-        path = write_release(df, release_root, f"{study.STUDY}-{label}", version)
-        n = read_release(spark, path, df.schema).count()
-        written.append((label, release_file(f"{study.STUDY}-{label}", version), n))
+        rows = Observation()        # counts the rows as they are written
+        write_release(df.observe(rows, F.count(F.lit(1)).alias("n")), release_root, f"{study.STUDY}-{label}", version)
+        written.append((label, release_file(f"{study.STUDY}-{label}", version), rows.get["n"]))
     return written
 
 
@@ -123,7 +124,8 @@ def visit_release(spark: SparkSession, root: str, version: str = study.RELEASE_V
     """Write the main visit release (visits, drug flags, manifest covariates)
     and return it as read back."""
     release_root = release_root or new_run_dir(spark, "release")
-    names = manifest_names(read_table(spark, root, "covariate_manifest"))
+    names = manifest_names(read_table(spark, root, "covariate_manifest"),
+                           read_table(spark, root, "covariates").columns)
     ds = visit_dataset(read_table(spark, root, "visits"), read_table(spark, root, "visit_drugs"),
                        read_table(spark, root, "covariates"), names)
     path = write_release(ds, release_root, f"{study.STUDY}-dataset", version)

@@ -30,7 +30,8 @@ def covariates_blank_to_null(spark: SparkSession, root: str) -> DataFrame:
 
 def covariates_by_manifest(spark: SparkSession, root: str) -> DataFrame:
     """Keys plus the covariates named in the manifest, matched without case."""
-    names = manifest_names(read_table(spark, root, "covariate_manifest"))
+    names = manifest_names(read_table(spark, root, "covariate_manifest"),
+                           read_table(spark, root, "covariates").columns)
     return select_by_manifest(read_table(spark, root, "covariates"), study.VISIT_KEYS, names)
 
 

@@ -8,7 +8,6 @@ sub-folder and never deletes anything outside what it wrote itself.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -74,41 +73,27 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{scratch_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def is_local_path(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def _hadoop_path(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    """The path and its file system, resolved as Spark's readers and writers do:
+    a path without a scheme is on the session's default file system."""
+    hpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a path exists, through the Hadoop file system of the session."""
-    if is_local_path(path):
-        return os.path.exists(local_path(path))
+    """Whether a path exists."""
     fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath)
 
 
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether a path is a single file (not a folder)."""
-    if is_local_path(path):
-        return os.path.isfile(local_path(path))
     fs, hpath = _hadoop_path(spark, path)
     return fs.exists(hpath) and fs.getFileStatus(hpath).isFile()
 
 
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under a folder (empty when absent)."""
-    if is_local_path(path):
-        p = local_path(path)
-        return sorted(os.listdir(p)) if os.path.isdir(p) else []
     fs, hpath = _hadoop_path(spark, path)
     if not fs.exists(hpath):
         return []

@@ -38,7 +38,12 @@ def kind(path: Column) -> Column:
 
 
 def parse(files: DataFrame) -> DataFrame:
-    """Add kind, file name and the parsed body `doc` (NULL when invalid JSON)."""
+    """Add kind, file name and the parsed body `doc` (NULL when invalid JSON).
+
+    An object that repeats a key is valid JSON; the last value counts, as the
+    session is told here.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return files.select("path", "body", F.nullif(kind(F.col("path")), F.lit("")).alias("kind"),
                         file_name(F.col("path")).alias("file_name"),
                         F.try_parse_json(F.col("body")).alias("doc"))
@@ -78,11 +83,15 @@ def domain_options(parsed: DataFrame) -> DataFrame:
     """One row per option of each domains/ file whose body is a JSON list,
     in list order: (path, domain, position, value, display_name, description)."""
     d = parsed.filter((F.col("kind") == "domains") & (json_type(F.col("doc")) == "ARRAY"))
-    items = d.select("path", F.col("file_name").alias("domain"),
+    items = d.select("path", F.col("file_name").alias("domain"), "body",
                      F.posexplode(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("pos", "item"))
+    # A number keeps the digits it is written with (1.50), which the parsed form does not.
+    written = F.get(F.from_json("body", "array<struct<value:string>>"), F.col("pos"))["value"]
+    is_number = F.schema_of_variant(F.try_variant_get(F.col("item"), "$.value", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
+    value = F.coalesce(F.when(is_number, written), text_field(F.col("item"), "value"))
     return items.select(
-        "path", "domain", (F.col("pos") + 1).cast("int").alias("position"),
-        *[text_field(F.col("item"), n).alias(n) for n in ("value", "display_name", "description")])
+        "path", "domain", (F.col("pos") + 1).cast("int").alias("position"), value.alias("value"),
+        *[text_field(F.col("item"), n).alias(n) for n in ("display_name", "description")])
 
 
 def forms(parsed: DataFrame) -> DataFrame:
@@ -107,11 +116,11 @@ def domain_lookup(options: DataFrame) -> DataFrame:
 
 def domain_files(parsed: DataFrame) -> DataFrame:
     """One row per domain name matched without case: `domain_key`, the file
-    that counts (smallest path), whether it parses as a list and how many
-    options it lists (NULL when it does not parse as a list)."""
+    that counts (the smallest path of those that parse as a list, if any does)
+    and how many options it lists (NULL when it does not parse as a list)."""
     d = parsed.filter(F.col("kind") == "domains").select(
         F.lower("file_name").alias("domain_key"), "path",
         F.when(json_type(F.col("doc")) == "ARRAY",
                F.size(F.try_variant_get(F.col("doc"), "$", "array<variant>"))).alias("n_options"))
-    return d.groupBy("domain_key").agg(F.min_by(F.struct("path", "n_options"), F.col("path")).alias("f")).select(
+    return d.groupBy("domain_key").agg(F.min_by(F.struct("path", "n_options"), F.struct(F.col("n_options").isNull(), F.col("path"))).alias("f")).select(
         "domain_key", F.col("f.path").alias("path"), F.col("f.n_options").cast("int").alias("n_options"))

@@ -147,8 +147,8 @@ EPOCH_MINUTES = 0.5
 
 # Declared types of the data dictionary.
 DICTIONARY_TYPES = ("numeric", "integer", "choices", "time", "text", "identifier", "date")
-VARIABLE_ID_PATTERN = r"^[a-z][a-z0-9_]*$"
-DOMAIN_NAME_PATTERN = r"^[A-Za-z][A-Za-z0-9_]*$"
+VARIABLE_ID_PATTERN = r"^[a-z][a-z0-9_]*\z"
+DOMAIN_NAME_PATTERN = r"^[A-Za-z][A-Za-z0-9_]*\z"
 
 # Release files, in build order: dataset label and what it holds.
 RELEASE_DATASETS = ("dataset", "mslt-dataset", "mailed-survey-dataset", "harmonized-dataset")

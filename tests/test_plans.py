@@ -45,7 +45,8 @@ def test_visit_release_shuffles_each_input_once(spark, sf001):
     spark.conf.set("spark.sql.adaptive.enabled", "false")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        names = manifest_names(read_table(spark, sf001, "covariate_manifest"))
+        names = manifest_names(read_table(spark, sf001, "covariate_manifest"),
+                           read_table(spark, sf001, "covariates").columns)
         df = visit_dataset(read_table(spark, sf001, "visits"), read_table(spark, sf001, "visit_drugs"),
                            read_table(spark, sf001, "covariates"), names)
         p = plan(df)
