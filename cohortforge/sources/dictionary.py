@@ -84,9 +84,12 @@ def domain_options(parsed: DataFrame) -> DataFrame:
     in list order: (path, domain, position, value, display_name, description)."""
     d = parsed.filter((F.col("kind") == "domains") & (json_type(F.col("doc")) == "ARRAY"))
     items = d.select("path", F.col("file_name").alias("domain"), "body",
+                     F.size(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("n"),
                      F.posexplode(F.try_variant_get(F.col("doc"), "$", "array<variant>")).alias("pos", "item"))
-    # A number keeps the digits it is written with (1.50), which the parsed form does not.
-    written = F.get(F.from_json("body", "array<struct<value:string>>"), F.col("pos"))["value"]
+    # A number keeps the digits it is written with (1.50), which parsing does not: they are
+    # taken from the text, where every option has a value.
+    texts = F.regexp_extract_all("body", F.lit(r'"value"\s*:\s*("(?:[^"\\]|\\.)*"|[^,}\s]+)'), 1)
+    written = F.when(F.size(texts) == F.col("n"), F.get(texts, F.col("pos")))
     is_number = F.schema_of_variant(F.try_variant_get(F.col("item"), "$.value", "variant")).rlike("^(BIGINT|DECIMAL|DOUBLE)")
     value = F.coalesce(F.when(is_number, written), text_field(F.col("item"), "value"))
     return items.select(
