@@ -1,15 +1,18 @@
 """Comparing two releases of a keyed table: added and removed keys and
 changed cells.
 
-Both snapshots come out of one aggregation keyed by the table key: `max_by`
-picks the latest row of the key among all rows (the new table) and among the
-rows loaded by the cutoff (the old table).  The comparison is then a
-projection of each key's two rows, so the plan has one shuffle and no join.
+Only keys with a row loaded after the cutoff can differ between two snapshots
+of one table, so these are found first, by a filter that reaches the scan.
+Both snapshots of them come out of one aggregation keyed by the table key:
+`max_by` picks the latest row of the key among all rows (the new table) and
+among the rows loaded by the cutoff (the old table).
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,13 +21,14 @@ from pyspark.sql import types as T
 
 def cell_differs(old: Column, new: Column, dtype: T.DataType, tol: float) -> Column:
     """Null-safe difference; doubles within a relative tolerance are equal and
-    NaN equals NaN."""
+    NaN equals only NaN.  An infinite value differs from any other."""
     if isinstance(dtype, (T.DoubleType, T.FloatType)):
         one_null = old.isNull() != new.isNull()
         both = old.isNotNull() & new.isNotNull()
         nan_old, nan_new = F.isnan(old), F.isnan(new)
-        numeric = both & ~nan_old & ~nan_new & (
-            F.abs(old - new) > F.lit(tol) * F.greatest(F.abs(old), F.abs(new)))
+        largest = F.greatest(F.abs(old), F.abs(new))
+        numeric = both & ~nan_old & ~nan_new & (old != new) & (
+            (largest == float("inf")) | (F.abs(old - new) > F.lit(tol) * largest))
         return one_null | (both & (nan_old != nan_new)) | numeric
     return ~old.eqNullSafe(new)
 
@@ -58,8 +62,8 @@ def compare_snapshots(df: DataFrame, keys: Sequence[str], loaded_col: str, order
     Per key (NULL equal to NULL) a snapshot holds the row with the latest
     `loaded_col`, ties to the larger `order_col`.  Output rows: (keys...,
     change, column, old_value, new_value) with change 'added', 'removed' or
-    'changed' (one row per differing column).  One aggregation builds both
-    snapshots, so the table is read and shuffled once.
+    'changed' (one row per differing column).  A row without a load time is
+    in the new snapshot only.
     """
     keys = list(keys)
     ignore = set(ignore) | {loaded_col, order_col}
@@ -67,7 +71,10 @@ def compare_snapshots(df: DataFrame, keys: Sequence[str], loaded_col: str, order
     row = F.struct(*[F.col(f"`{f.name}`") for f in fields])
     order = F.struct(F.col(loaded_col), F.col(order_col))
     in_old = F.col(loaded_col) <= cutoff
-    g = df.groupBy(*keys).agg(
+    late = df.filter((F.col(loaded_col) > cutoff) | F.col(loaded_col).isNull()).select(
+        *[F.col(k).alias(f"late_{k}") for k in keys]).distinct()
+    same_key = reduce(and_, [df[k].eqNullSafe(late[f"late_{k}"]) for k in keys])
+    g = df.join(late, same_key, "left_semi").groupBy(*keys).agg(
         F.max_by(row, order).alias("new"),
         F.max_by(row, F.when(in_old, order)).alias("old"),
         F.max(F.when(in_old, F.lit(True))).alias("has_old"),

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cohortforge import study
 from cohortforge.functions import scalars as S
 from cohortforge.functions.formulas import imperial_bmi
+from cohortforge.functions.scalars import null_if_nan
 from cohortforge.operators.clean import insert_constant, lowercase_columns, nan_to_null
 from cohortforge.operators.reshape import all_missing, wave_rows
 
@@ -22,19 +25,20 @@ def survey_dataset(survey: DataFrame) -> DataFrame:
                      for c in s.columns])
 
 
-def one_row_per_participant(survey: DataFrame, id_col: str = "subject_id") -> DataFrame:
-    """Collapse exact repeated rows; two different rows of one participant fail.
+def one_row_per_participant(survey: DataFrame, id_col: str = "subject_id",
+                            questions: Sequence[str] = study.SURVEY_WAVE_QUESTIONS) -> DataFrame:
+    """The wave answers of each participant, put together from all their survey rows.
 
-    One aggregation keyed by participant: the smallest and largest whole row
-    of each participant must be the same row.  Partial aggregation before the
-    shuffle collapses repeated copies map-side.
+    Equal answers count once and an answer counts over a missing one; two
+    different answers to one question fail the job.  Other columns are not read.
     """
-    row = F.struct(*[F.col(c) for c in survey.columns])
-    g = survey.groupBy(id_col).agg(F.min(row).alias("lo"), F.max(row).alias("hi"))
-    checked = F.when(F.col("lo") != F.col("hi"), F.raise_error(F.concat(
-        F.lit("two different survey rows for participant "), F.col(id_col).cast("string")))
-    ).otherwise(F.col("lo"))
-    return g.select(checked.alias("r")).select("r.*")
+    answers = {q: null_if_nan(F.col(q)) for q in questions}
+    grouped = survey.groupBy(id_col).agg(
+        *[F.min(a).alias(q) for q, a in answers.items()], *[F.max(a).alias(f"{q}__max") for q, a in answers.items()])
+    return grouped.select(id_col, *[
+        F.when(F.col(q) != F.col(f"{q}__max"), F.raise_error(F.concat(
+            F.lit(f"different answers to {q} from participant "), F.coalesce(F.col(id_col).cast("string"), F.lit("null")))))
+        .otherwise(F.col(q)).cast("double").alias(q) for q in questions])
 
 
 def harmonize_wave_rows(waves: DataFrame) -> DataFrame:
@@ -63,6 +67,5 @@ def harmonize_surveys(survey: DataFrame) -> DataFrame:
     A wave whose six measures are all missing is dropped; that filter is the
     anti-join against all-missing wave rows, applied as a predicate.
     """
-    s = one_row_per_participant(nan_to_null(survey))
-    waves = wave_rows(s).filter(~all_missing(list(study.SURVEY_MEASURES)))
+    waves = wave_rows(one_row_per_participant(survey)).filter(~all_missing(list(study.SURVEY_MEASURES)))
     return harmonize_wave_rows(waves)

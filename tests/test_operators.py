@@ -99,12 +99,24 @@ def test_harmonize_surveys_hand_case(spark):
             r.harm_current_smoker) == ("S1", 92.0, "yes", None, "not reported", "not reported", "not reported")
 
 
-def test_harmonize_surveys_fails_on_two_different_rows(spark):
+def survey_rows(spark, *rows):
+    """Made-up survey rows: (subject_id, agency, answers by question)."""
     schema = "subject_id bigint, agency string, " + ", ".join(f"{q} double" for q in study.SURVEY_WAVE_QUESTIONS)
-    a = (7, "x") + (40.0,) * 18
-    b = (7, "y") + (40.0,) * 18
-    with pytest.raises(Exception, match="two different survey rows"):
-        harmonize_surveys(spark.createDataFrame([a, b], schema)).collect()
+    return spark.createDataFrame([(i, agency, *[answers.get(q) for q in study.SURVEY_WAVE_QUESTIONS])
+                                  for i, agency, answers in rows], schema)
+
+
+def test_survey_rows_of_one_participant_complete_each_other(spark):
+    df = survey_rows(spark, (7, "x", {"q23_s1": 40.0, "q23a_s1": float("nan")}),
+                     (7, "y", {"q23_s1": 40.0, "q23a_s1": 2.0}), (8, "x", {}))
+    out = harmonize_surveys(df).collect()
+    assert [(r.harm_id, r.harm_visit, r.harm_age, r.harm_sex) for r in out] == [(7, "S1", 40.0, "female")]
+
+
+def test_harmonize_surveys_fails_on_different_answers(spark):
+    df = survey_rows(spark, (7, "x", {"q23_s1": 40.0}), (7, "x", {"q23_s1": 41.0}))
+    with pytest.raises(Exception, match="different answers to q23_s1 from participant 7"):
+        harmonize_surveys(df).collect()
 
 
 def test_frequency_table_hand_case(spark):
@@ -176,6 +188,18 @@ def test_compare_snapshots_sees_late_corrections(spark):
         (1, "changed", "bmi", "20.0", "21.0"), (2, "added", None, None, None)}
 
 
+def test_cells_with_infinite_and_missing_numbers(spark):
+    from pyspark.sql import types as T
+    from cohortforge.operators.compare import cell_differs
+    inf, nan = float("inf"), float("nan")
+    cases = [(inf, inf, False), (inf, 1.0, True), (inf, -inf, True), (nan, nan, False), (nan, inf, True), (None, nan, True),
+             (None, None, False), (1.0, 1.0 + 1e-12, None)]
+    df = spark.createDataFrame(cases, "a double, b double, differs boolean")
+    for tol in (0.0, 1e-8):
+        for r in df.withColumn("got", cell_differs(F.col("a"), F.col("b"), T.DoubleType(), tol)).collect():
+            assert r.got == (tol == 0.0 if r.differs is None else r.differs), (r, tol)
+
+
 def test_left_enrich_with_repeated_right_keys_equals_left_join(spark, sf001):
     from cohortforge.operators.dedupe import dedupe_first as first
     v = first(read_table(spark, sf001, "visits")).select("subject_id", "visit_no", "row_ord", "age")
