@@ -73,20 +73,18 @@ SCORED = set(study.SCORED_STAGES)
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def _current_scorings(epoch: np.ndarray, scored: np.ndarray, stage: np.ndarray, spo2: np.ndarray):
-    """Indices of the current scoring of each epoch: latest first, then the
-    smallest stage text (missing last), then the smallest saturation
-    (missing last).  Stage text is ranked through its sorted distinct values,
-    so the comparison is the plain text order."""
-    present = np.array([x is not None and x == x for x in stage], dtype=bool)
-    texts = sorted({x for x, ok in zip(stage, present) if ok})
-    rank = {t: i for i, t in enumerate(texts)}
-    stage_rank = np.array([rank[x] if ok else len(texts) for x, ok in zip(stage, present)], dtype=np.int64)
-    order = np.lexsort((spo2, stage_rank, -scored, epoch))
-    e = epoch[order]
-    first = np.ones(len(e), dtype=bool)
-    first[1:] = e[1:] != e[:-1]
-    return order[first], texts, stage_rank
+def _current_scorings(scorings: pd.DataFrame) -> pd.DataFrame:
+    """The current scoring of each epoch: latest first, then the smallest stage
+    text (missing last), then the smallest saturation (missing last).  Stage
+    text is ranked through its sorted distinct values, so the comparison is the
+    plain text order."""
+    stage, epoch = scorings["stage"].to_numpy(dtype=object), scorings["epoch"].to_numpy()
+    texts = {t: i for i, t in enumerate(sorted({t for t in stage if isinstance(t, str)}))}
+    rank = np.array([texts.get(t, len(texts)) if isinstance(t, str) else len(texts) for t in stage], dtype=np.int64)
+    order = np.lexsort((scorings["spo2"].to_numpy(), rank, -scorings["scored"].to_numpy(), epoch))
+    first = np.ones(len(order), dtype=bool)
+    first[1:] = np.diff(epoch[order]) != 0
+    return scorings.iloc[order[first]]
 
 
 def _segment_summary(epoch: np.ndarray, stage_class: np.ndarray, spo2: np.ndarray) -> dict:
@@ -108,34 +106,34 @@ def _segment_summary(epoch: np.ndarray, stage_class: np.ndarray, spo2: np.ndarra
     }
 
 
-def _normalized(text: str) -> str:
-    t = text.strip(" ").upper()
+def _normalized(text: str | None) -> str:
+    t = text.strip(" ").upper() if isinstance(text, str) else ""
     return t if t in SCORED else ""
 
 
 def update_segment(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Merge new scorings of one segment into its state and emit its summary."""
-    frames = [b[["epoch", "scored", "stage", "spo2"]] for b in batches]
-    version = 0
+    """Merge new scorings of one segment into its state and emit its summary.
+
+    The scorings are folded in batch by batch, so however often a segment was
+    scored again, no more than one batch and its current scorings are held.
+    """
+    kept, version = {"epoch": [], "scored": [], "stage": [], "spo2": []}, 0
     if state.exists:
-        epochs, scored, stages, spo2, version = state.get
-        frames.append(pd.DataFrame({"epoch": epochs, "scored": scored, "stage": stages, "spo2": spo2}))
-    frame = pd.concat(frames, ignore_index=True) if len(frames) > 1 else frames[0]
-    epoch = frame["epoch"].to_numpy(dtype=np.int64)
-    scored_us = frame["scored"].to_numpy(dtype=np.int64)
-    stage = frame["stage"].to_numpy(dtype=object)
-    spo2_all = frame["spo2"].to_numpy(dtype=np.float64, na_value=np.nan)
-    keep, texts, stage_rank = _current_scorings(epoch, scored_us, stage, spo2_all)
-    classes = np.array([_normalized(t) for t in texts] + [""], dtype=object)
-    cur_epoch, cur_spo2, cur_rank = epoch[keep], spo2_all[keep], stage_rank[keep]
+        *columns, version = state.get
+        kept = dict(zip(kept, columns))
+    types = {"epoch": np.int64, "scored": np.int64, "stage": object, "spo2": np.float64}
+    current = pd.DataFrame({name: np.array(values, dtype=types[name]) for name, values in kept.items()})
+    for batch in batches:
+        new = pd.DataFrame({name: batch[name].to_numpy(dtype=t) for name, t in types.items()})
+        current = _current_scorings(pd.concat([current, new], ignore_index=True) if len(current) else new)
     version += 1
-    state.update((
-        cur_epoch.tolist(), scored_us[keep].tolist(),
-        [texts[r] if r < len(texts) else None for r in cur_rank.tolist()],
-        [None if np.isnan(v) else float(v) for v in cur_spo2], version,
-    ))
+    epoch, spo2 = current["epoch"].to_numpy(), current["spo2"].to_numpy()
+    stages = [t if isinstance(t, str) else None for t in current["stage"]]
+    state.update((epoch.tolist(), current["scored"].tolist(), stages,
+                  [None if np.isnan(v) else v for v in spo2.tolist()], version))
+    names = {t: _normalized(t) for t in set(stages)}
     row = {"recording_id": int(key[0]), "segment": int(key[1]), "version": version,
-           **_segment_summary(cur_epoch, classes[cur_rank], cur_spo2)}
+           **_segment_summary(epoch, np.array([names[t] for t in stages], dtype=object), spo2)}
     yield pd.DataFrame([row])
 
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 
 import os
 import tempfile
+from types import SimpleNamespace
 
+import pandas as pd
 from pyspark.sql import functions as F
 
 from cohortforge.operators import sleep as SL
@@ -98,3 +100,25 @@ def test_late_rescoring_replaces_earlier_score(spark):
     ST.epoch_stream_summaries(spark, work, out)
     r = ST.measures_from_segments(spark.read.parquet(os.path.join(out, "segments"))).first()
     assert (r.tst_min, r.waso_min) == (2.5, 0.5)
+
+
+def test_a_segment_scored_again_in_many_batches_equals_the_batch_job(spark):
+    # made-up history: each epoch of one recording is scored again and again, some at the same time
+    rows = [(1, e, ["W", "N1", "N2", "R", None][(e * n + n) % 5], 85.0 + (e + n) % 14, n // 2)
+            for n in range(12) for e in range(50)]
+    frame = pd.DataFrame(rows, columns=["recording_id", "epoch", "stage", "spo2", "scored"])
+    held = SimpleNamespace(exists=False, get=None)
+
+    def update(values):
+        held.exists, held.get = True, values
+
+    held.update = update
+    shuffled = frame.sample(frac=1, random_state=0)
+    for start in (0, 300):      # two micro-batches of several Arrow batches each
+        batches = [shuffled[at:at + 60] for at in range(start, start + 300, 60)]
+        summary = next(ST.update_segment((1, 0), iter(batches), held))
+    got = ST.measures_from_segments(spark.createDataFrame(summary, ST.SUMMARY_SCHEMA)).select(*SL.ARCHITECTURE)
+    epochs = spark.createDataFrame(rows, "recording_id bigint, epoch int, stage string, spo2 double, scored bigint")
+    want = SL.sleep_architecture(epochs.withColumn("scored_at", F.timestamp_seconds("scored")))
+    assert_same_rows(spark_rows(got), spark_rows(want))
+    assert len(held.get[0]) == 50
