@@ -15,6 +15,10 @@ the Burrows-Wheeler column, and distributing the interleave stably by that
 column puts the longer suffixes in order.  No suffix is ever compared or sorted
 again.  Common prefixes of neighbours follow from those of the pass before, and
 a run of neighbours that share `length` bytes is an interval of repeats.
+
+An anchor that stands in very many different contexts would fill a task.  Its
+contexts are cut into their single strings of `length` bytes, each dealt out by
+its own content, and a task hands on each distinct string once.
 """
 
 from __future__ import annotations
@@ -29,7 +33,8 @@ from cohortforge.llm.columns import staged
 GRAM = 32
 BLOCK = 1 << 19             # bytes whose grams are hashed at a time
 PAD = 0xFF                  # no byte of UTF-8
-TASK_CONTEXTS = 100_000     # contexts interleaved in one task, on average
+TASK_CONTEXTS = 100_000     # contexts interleaved in one task, on average; an anchor with more is cut up
+MAX_COMMON = 100_000        # anchors cut up, the most common first; any other has under 1/100,000 of all contexts
 
 
 def _sliding(values: np.ndarray, size: int, best) -> np.ndarray:
@@ -41,20 +46,26 @@ def _sliding(values: np.ndarray, size: int, best) -> np.ndarray:
     return best(values[:len(values) - size + span], values[size - span:]) if size > span else values
 
 
+def gram_hashes(data: np.ndarray) -> np.ndarray:
+    """Hashes (uint64) of every GRAM neighbours along the last axis."""
+    hashes = data.astype(np.uint64) + np.uint64(1)
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    span = 1
+    while span < GRAM:
+        left = hashes[..., :-span] * np.uint64(0xD6E8FEB86659FD93)
+        left ^= left >> np.uint64(32)
+        hashes = left + hashes[..., span:]
+        span *= 2
+    hashes *= np.uint64(0x9E3779B97F4A7C15)
+    hashes ^= hashes >> np.uint64(29)
+    return hashes
+
+
 def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
     """Positions and hashes of the grams that are smallest in some string of `length` bytes."""
     positions, grams = [], []
     for start in range(0, max(0, len(data) - length + 1), BLOCK):
-        hashes = data[start:start + BLOCK + length - 1].astype(np.uint64) + np.uint64(1)
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        span = 1
-        while span < GRAM:
-            left = hashes[:-span] * np.uint64(0xD6E8FEB86659FD93)
-            left ^= left >> np.uint64(32)
-            hashes = left + hashes[span:]
-            span *= 2
-        hashes *= np.uint64(0x9E3779B97F4A7C15)
-        hashes ^= hashes >> np.uint64(29)
+        hashes = gram_hashes(data[start:start + BLOCK + length - 1])
         size = length - GRAM + 1
         least = _sliding(hashes, size, np.minimum)
         # A gram is chosen if it equals the largest of the minima of the strings it lies in.
@@ -115,41 +126,63 @@ def _anchor_rows(length: int):
             gram = np.concatenate([grams for _, grams in found]).view(np.int64)
             # Two rows show that a gram repeats.  The others of this batch are known to and dealt out
             # by their place, so a gram that is in a third of all documents doesn't fill one task.
+            # `times` adds up to the number of times that a gram occurs; it is 0 for these others.
             order = np.argsort(gram, kind="stable")
-            known = np.zeros(len(gram), bool)
-            known[order[2:]] = gram[order[2:]] == gram[order[:-2]]
-            gram = np.where(known, docs[row] * 1_000_003 + at * 8_191, gram)
+            times = np.ones(len(gram), np.int64)
+            times[order[2:]] = gram[order[2:]] != gram[order[:-2]]
+            first = np.flatnonzero(np.diff(gram[order], prepend=~gram[order[:1]]))
+            times[order[first]] += np.maximum(np.diff(first, append=len(gram)) - 2, 0)
+            gram = np.where(times == 0, docs[row] * 1_000_003 + at * 8_191, gram)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(gram), pa.array(known), pa.array(docs[row]), pa.array(ties[row]), pa.array(at.astype(np.int32))],
-                names=["gram", "known", "doc", "tie", "at"])
+                [pa.array(gram), pa.array(times), pa.array(docs[row]), pa.array(ties[row]), pa.array(at.astype(np.int32))],
+                names=["gram", "times", "doc", "tie", "at"])
     return run
 
 
-def _context_rows(length: int):
-    """Text around repeated anchors, `reach` bytes before and `length` bytes from the anchor on."""
+def _context_rows(length: int, common: np.ndarray):
+    """Text around repeated anchors, `reach` bytes before and `length` bytes from the anchor on.
+
+    Contexts of the `common` anchors (gram hashes) come as their single strings,
+    in place and with padding around them.
+    """
     reach = length - GRAM
+    pad = bytes([PAD])
+
+    def is_common(text: bytes, positions: list[int]) -> np.ndarray:
+        if not len(common):
+            return np.zeros(len(positions), bool)
+        grams = np.frombuffer(b"".join(text[at:at + GRAM] for at in positions), np.uint8).reshape(-1, GRAM)
+        return np.isin(gram_hashes(grams)[:, 0], common)
 
     def run(batches):
         # Documents come in order, so of equal contexts the first is the oldest of this task and
         # the rest are repeats.  However common a passage is, each task hands it on once.
         seen: set[bytes] = set()
         for batch in batches:
-            out = {"doc": [], "tie": [], "at": [], "end": [], "context": []}
+            rows = []
             for doc, tie, text, positions in zip(*(c.to_pylist() for c in batch.columns)):
-                padded = bytes([PAD]) * reach + text + bytes([PAD]) * length
-                for at in sorted(positions):
+                padded = pad * reach + text + pad * length
+                positions = sorted(positions)
+                for at, cut in zip(positions, is_common(text, positions)):
                     context = padded[at:at + reach + length]
-                    again = context in seen
-                    if not again:
-                        seen.add(context)
-                    out["doc"].append(doc)
-                    out["tie"].append(tie)
-                    out["at"].append(max(0, at - reach) if again else at)
-                    out["end"].append(min(len(text), at + length) if again else None)
-                    out["context"].append(None if again else context)
+                    if context in seen:
+                        rows.append((doc, tie, max(0, at - reach), min(len(text), at + length), None, False))
+                    elif not cut:
+                        rows.append((doc, tie, at, None, context, False))
+                    else:
+                        for i in range(max(0, reach - at), min(reach, len(text) - length - at + reach) + 1):
+                            single = pad * i + context[i:i + length] + pad * (reach - i)
+                            if single in seen:
+                                start = at - reach + i
+                                rows.append((doc, tie, start, start + length, None, False))
+                            else:
+                                seen.add(single)
+                                rows.append((doc, tie, at, None, single, True))
+                    seen.add(context)
+            columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(out["doc"], pa.int64()), pa.array(out["tie"], pa.int32()), pa.array(out["at"], pa.int32()),
-                 pa.array(out["end"], pa.int32()), pa.array(out["context"], pa.binary())], names=list(out))
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()))],
+                names=["doc", "tie", "at", "end", "context", "single"])
     return run
 
 
@@ -189,20 +222,28 @@ def _keyed(docs: DataFrame) -> DataFrame:
         "\u0001tie": F.hash(F.coalesce("text", F.lit("")))})
 
 
-def repeated_spans(docs: DataFrame, length: int = 100) -> DataFrame:
-    """One row (doc, tie, spans) per text with repeats; spans are (start, end) in bytes and may overlap."""
+def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK_CONTEXTS) -> DataFrame:
+    """One row (doc, tie, spans) per text with repeats; spans are (start, end) in bytes and may overlap.
+
+    About task_contexts contexts are compared in one task.
+    """
     texts = _keyed(docs).filter(F.octet_length("text") >= length).select(
         F.col("\u0001doc").alias("doc"), F.col("\u0001tie").alias("tie"), F.col("text").cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(length), "gram bigint, known boolean, doc bigint, tie int, at int")
-    found = anchors.withColumn("n", F.count("*").over(Window.partitionBy("gram"))).filter("known or n > 1")
-    positions = staged(found.groupBy("doc", "tie").agg(F.collect_set("at").alias("positions")), "anchors")
+    anchors = texts.mapInArrow(_anchor_rows(length), "gram bigint, times bigint, doc bigint, tie int, at int")
+    found = anchors.withColumn("n", F.sum("times").over(Window.partitionBy("gram"))).filter("times = 0 or n > 1")
+    positions = staged(found.groupBy("doc", "tie").agg(
+        F.collect_set("at").alias("positions"),
+        F.collect_set(F.when(F.col("n") > task_contexts, F.struct("gram", "n"))).alias("common")), "anchors")
     count = positions.agg(F.sum(F.size("positions"))).first()[0] or 0
+    common = positions.select(F.inline("common")).distinct().orderBy(F.desc("n"), "gram").limit(MAX_COMMON).collect()
     around = texts.join(positions, ["doc", "tie"]).select("doc", "tie", "text", "positions").sortWithinPartitions(
-        "doc", "tie").mapInArrow(_context_rows(length), "doc bigint, tie int, at int, end int, context binary")
+        "doc", "tie").mapInArrow(_context_rows(length, np.array([r.gram for r in common], np.int64).view(np.uint64)),
+                                 "doc bigint, tie int, at int, end int, context binary, single boolean")
     # Spans that are known already go along with any of the tasks.
-    anchor = F.when(F.col("context").isNotNull(), F.xxhash64(F.substring("context", length - GRAM + 1, GRAM))).otherwise(
-        F.xxhash64("doc", "at"))
-    spans = around.repartition(count // TASK_CONTEXTS + 1, anchor).mapInArrow(
+    key = F.when(F.col("context").isNull(), F.xxhash64("doc", "at")).when(F.col("single"), F.xxhash64("context")).otherwise(
+        F.xxhash64(F.substring("context", length - GRAM + 1, GRAM)))
+    strings = (length - GRAM + 1) * sum(r.n for r in common)
+    spans = around.repartition((count + strings) // task_contexts + 1, key).mapInArrow(
         _span_rows(length), "doc bigint, tie int, start int, end int")
     return staged(spans.groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
 

@@ -89,18 +89,36 @@ def test_connected_components(spark):
     assert roots == {**{i: 0 for i in range(41)}, 90: 90, 95: 90, 100: 90, **{200 + i: 200 for i in range(50)}}
 
 
-def plain_repeats(rows: list[tuple[int, str]]) -> dict:
+def plain_repeats(rows: list[tuple[int, str]], length: int = 100) -> dict:
     seen, out = set(), {}
     for i, text in sorted(rows):
         data, gone = text.encode(), set()
-        for p in range(len(data) - 99):
-            if data[p:p + 100] in seen:
-                gone.update(range(p, p + 100))
-            seen.add(data[p:p + 100])
+        for p in range(len(data) - length + 1):
+            if data[p:p + length] in seen:
+                gone.update(range(p, p + length))
+            seen.add(data[p:p + length])
         out[i] = bytes(c for k, c in enumerate(data) if k not in gone)
     return out
 
 
+def test_passages_in_very_many_contexts(spark, monkeypatch):
+    r = random.Random(5)
+    short, long = ("".join(r.choices("abcdefgh ", k=k)) for k in (37, 90))
+    around = lambda: "".join(r.choices("xy", k=r.choice([0, 1, 2, 3, 60])))     # few enough for some to be equal
+    rows = [(i, around() + short + around() + long + around()) for i in range(60)] + [
+        (60, "ab" * 60), (61, "c" + "ab" * 30), (62, long[:40]), (63, short), (64, long[:40])]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(3)
+    cut_up = []
+    context_rows = repeats._context_rows
+    monkeypatch.setattr(repeats, "_context_rows", lambda length, common: cut_up.append(len(common)) or context_rows(length, common))
+    spans = {s.doc: repeats.merged(s.spans) for s in repeats.repeated_spans(docs, 40, task_contexts=50).collect()}
+    assert cut_up[0] >= 2
+    want = plain_repeats(rows, 40)
+    for i, text in rows:
+        gone = {k for start, end in spans.get(i, []) for k in range(start, end)}
+        assert bytes(c for k, c in enumerate(text.encode()) if k not in gone) == want[i], i
+
+
 def test_repeated_passages(spark, docs, nothing):
     rows = {i: t or "" for i, t, *_ in corpus()[:-4]}
     unique = spark.createDataFrame(list(rows.items()), "doc_id bigint, text string").repartition(4)
