@@ -162,23 +162,23 @@ def _context_rows(length: int, common: np.ndarray):
             rows = []
             for doc, tie, text, positions in zip(*(c.to_pylist() for c in batch.columns)):
                 padded = pad * reach + text + pad * length
-                positions = sorted(positions)
+                positions, known = sorted(positions), []
                 for at, cut in zip(positions, is_common(text, positions)):
                     context = padded[at:at + reach + length]
                     if context in seen:
-                        rows.append((doc, tie, max(0, at - reach), min(len(text), at + length), None, False))
+                        known.append({"start": max(0, at - reach), "end": min(len(text), at + length)})
                     elif not cut:
                         rows.append((doc, tie, at, None, context, False))
                     else:
                         for i in range(max(0, reach - at), min(reach, len(text) - length - at + reach) + 1):
                             single = pad * i + context[i:i + length] + pad * (reach - i)
                             if single in seen:
-                                start = at - reach + i
-                                rows.append((doc, tie, start, start + length, None, False))
+                                known.append({"start": at - reach + i, "end": at - reach + i + length})
                             else:
                                 seen.add(single)
                                 rows.append((doc, tie, at, None, single, True))
                     seen.add(context)
+                rows.extend((doc, tie, start, end, None, False) for start, end in merged(known))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()))],
