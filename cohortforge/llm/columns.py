@@ -18,6 +18,9 @@ from cohortforge.session import new_run_dir
 #: Texts handled per call; bounds the memory a task needs besides its Arrow batch.
 SLICE_ROWS = 512
 
+#: Spark's setting for dropping shuffle files once a query has ended.
+DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def with_text_columns(docs: DataFrame, make: Callable[[], Callable[[list[bytes]], Sequence]],
                       schema: str, keep: Sequence[str] = ("doc_id",), text: str = "text") -> DataFrame:
@@ -57,8 +60,14 @@ def staged(df: DataFrame, label: str) -> DataFrame:
     """`df` written as a table in the shared scratch folder and read back.
 
     This cuts the lineage: a lost executor costs a re-read, not a recomputation.
+    The table replaces the shuffle files of the write, so they are dropped at its end.
     """
     spark = df.sparkSession
     path = new_run_dir(spark, label)
-    df.write.parquet(path)
+    before = spark.conf.get(DROP_SHUFFLE_FILES, "false")
+    spark.conf.set(DROP_SHUFFLE_FILES, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(DROP_SHUFFLE_FILES, before)
     return spark.read.schema(df.schema).parquet(path)
