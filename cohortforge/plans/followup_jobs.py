@@ -90,13 +90,13 @@ def compare_release_files(spark: SparkSession, root: str, tolerance: float = 1.5
                         value("old", True, "double").alias("old_number"), value("new", True, "double").alias("new_number"),
                         value("old", False, "string").alias("old_text"), value("new", False, "string").alias("new_text"))
 
-    changed = [F.when(cell_differs(F.col(f"old.{f.name}").cast(kind), F.col(f"new.{f.name}").cast(kind), kind, tolerance),
-                      entry("changed", f.name, number))
-               for f in shared for number in [isinstance(f.dataType, T.NumericType)]
-               for kind in [T.DoubleType() if number else T.StringType()]]
-    rows = visits.select(*keys, F.inline(F.array_compact(
+    changed = [entry("changed", f.name, isinstance(f.dataType, T.NumericType)) for f in shared]
+    # The cells become rows first, so that one comparison serves all columns and the generated code stays small.
+    rows = visits.select(*keys, F.inline(
         F.when(F.col("old").isNull(), F.array(entry("added"))).when(F.col("new").isNull(), F.array(entry("removed")))
-        .otherwise(F.array(*changed)))))
+        .otherwise(F.array(*changed)))).filter(
+        (F.col("change") != "changed") | cell_differs(F.col("old_number"), F.col("new_number"), T.DoubleType(), tolerance)
+        | cell_differs(F.col("old_text"), F.col("new_text"), T.StringType(), tolerance))
     columns = [("column_added", c) for c in new.columns if c not in old.columns] + [
         ("column_removed", c) for c in old.columns if c not in new.columns]
     return rows.unionByName(spark.createDataFrame(columns, "change string, column string"), allowMissingColumns=True)

@@ -30,3 +30,69 @@ HARMONIZED_RELEASE_SQL = (
     f"SELECT * FROM ({_body(reference_sql('harmonized_visits'))})\nUNION ALL\n"
     f"SELECT * FROM ({_body(reference_sql('harmonized_surveys'))})\n"
 )
+
+
+def _lists(pattern: str, numbers: range) -> str:
+    return "[" + ", ".join(pattern.format(i) for i in numbers) + "]"
+
+
+# Means over the naps of a test and over the nights of its diary; a night's length wraps at midnight.
+NAP_TEST_SUMMARY_SQL = f"""
+WITH release AS ({_body(reference_sql('mslt_release'))}), lists AS (
+    SELECT subject_id, visit_no, {_lists('mslt_lat{0}', range(1, 6))} AS latencies, {_lists('naptime{0}', range(1, 8))} AS naps,
+           {_lists('((waketime{0} - bedtime{0} + 86400) % 86400) / 60', range(1, 7))} AS nights
+    FROM release
+)
+SELECT subject_id, visit_no, list_count(latencies)::INTEGER AS n_naps, list_avg(latencies) AS mean_latency_min,
+       list_count(nights)::INTEGER AS n_nights, list_avg(nights) AS mean_in_bed_min, list_avg(naps) AS mean_nap_min
+FROM lists
+"""
+
+_NUMBERS = ("race", "age", "bmi", "sbp_mean", "dbp_mean", "ahi", "tst", "se", "sleep_latency", "rem_latency", "waso",
+            "pcttstrem", "avgo2sattst", "minsao2tst")
+_TEXTS = ("sex", "smoke", "smoke_curr")
+_BOTH_RELEASES = f"""
+WITH old AS (
+    SELECT * FROM ({_body(reference_sql('prior_release_lines'))}) WHERE problem IS NULL
+    QUALIFY row_number() OVER (PARTITION BY subject_id, visit_no ORDER BY line_no) = 1
+), new AS (
+    SELECT subject_id, visit_no, row_ord, {', '.join(f"nullif({c}, '') AS {c}" for c in _TEXTS)},
+           {', '.join(f"CASE WHEN NOT isnan({c}::DOUBLE) THEN {c}::DOUBLE END AS {c}" for c in (*_NUMBERS, 'ahi3'))}
+    FROM visits QUALIFY row_number() OVER (PARTITION BY subject_id, visit_no ORDER BY row_ord) = 1
+), pairs AS (
+    SELECT old, new, coalesce(old.subject_id, new.subject_id) AS subject_id, coalesce(old.visit_no, new.visit_no) AS visit_no
+    FROM old FULL JOIN new ON old.subject_id IS NOT DISTINCT FROM new.subject_id AND old.visit_no IS NOT DISTINCT FROM new.visit_no
+)"""
+
+
+def _current(column: str, dtype: str = "DOUBLE") -> str:
+    return f"(CASE WHEN new.row_ord IS NULL THEN old.{column} ELSE new.{column} END)::{dtype} AS {column}"
+
+
+# Visits of the previous release with the current values of those that the extract still has.
+REFRESHED_RELEASE_SQL = f"""{_BOTH_RELEASES}
+SELECT subject_id, visit_no, {_current('sex', 'VARCHAR')}, {_current('race', 'INTEGER')}, {_current('smoke', 'VARCHAR')},
+       {_current('smoke_curr', 'VARCHAR')}, {', '.join(_current(c) for c in _NUMBERS[1:])},
+       old.vital_status AS vital_status, new.ahi3 AS ahi3
+FROM pairs WHERE old.line_no IS NOT NULL
+"""
+
+
+def _changed(column: str, number: bool) -> str:
+    old, new = f"old.{column}", f"new.{column}"
+    differ = f"({old} IS NULL) <> ({new} IS NULL) OR " + (
+        f"abs({old} - {new}) > 1.5e-8 * greatest(abs({old}), abs({new}))" if number else f"{old} <> {new}")
+    values = f"{old}, {new}, NULL, NULL" if number else f"NULL, NULL, {old}, {new}"
+    return (f"SELECT subject_id, visit_no, 'changed', '{column}', {values} FROM pairs "
+            f"WHERE old.line_no IS NOT NULL AND new.row_ord IS NOT NULL AND ({differ})")
+
+
+# Added and removed visits and columns, and every changed value, between the previous and the current visit file.
+RELEASE_FILE_CHANGES_SQL = f"""{_BOTH_RELEASES}
+SELECT subject_id, visit_no, CASE WHEN old.line_no IS NULL THEN 'added' ELSE 'removed' END AS change, NULL::VARCHAR AS "column",
+       NULL::DOUBLE AS old_number, NULL::DOUBLE AS new_number, NULL::VARCHAR AS old_text, NULL::VARCHAR AS new_text
+FROM pairs WHERE old.line_no IS NULL OR new.row_ord IS NULL
+UNION ALL SELECT NULL, NULL, 'column_removed', 'vital_status', NULL, NULL, NULL, NULL
+UNION ALL SELECT NULL, NULL, 'column_added', column_name, NULL, NULL, NULL, NULL FROM (DESCRIBE visits)
+    WHERE column_name NOT IN ('subject_id', 'visit_no', 'row_ord', 'loaded_at', {', '.join(f"'{c}'" for c in _TEXTS + _NUMBERS)})
+""" + "".join(f"UNION ALL {_changed(c, c in _NUMBERS)}\n" for c in _TEXTS + _NUMBERS)

@@ -44,5 +44,6 @@ def load_lines(lines: DataFrame, schema: T.StructType, keep: list[str], line: st
         bad = bad | (text.isNotNull() & value.isNull())
         values.append(value.alias(f.name))
     problem = F.when(F.size("__fields") != len(names), "field_count").when(bad, "bad_value")
-    parsed = rows.select(*keep, problem.alias("problem"), F.struct(*values).alias("__row"))
-    return parsed.select(*keep, "problem", *[F.when(F.col("problem").isNull(), F.col(f"__row.{n}")).alias(n) for n in names])
+    # A generator computes the fields once; as a plain projection they would be repeated for every column.
+    parsed = rows.select(*keep, F.inline(F.array(F.struct(problem.alias("problem"), *values))))
+    return parsed.select(*keep, "problem", *[F.when(F.col("problem").isNull(), F.col(n)).alias(n) for n in names])

@@ -10,7 +10,7 @@ import duckdb
 import pandas as pd
 
 TABLES = ("visits", "visit_drugs", "covariates", "covariate_manifest", "mslt", "mailed_survey", "recordings",
-          "sleep_epochs", "resp_events", "drug_classes", "dict_files")
+          "sleep_epochs", "resp_events", "drug_classes", "dict_files", "prior_release")
 
 
 def duckdb_result(root: str, sql: str) -> pd.DataFrame:

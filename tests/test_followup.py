@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -11,8 +12,20 @@ from cohortforge.functions.scalars import parse_clock
 from cohortforge.operators.clean import coerce_types, manifest_names
 from cohortforge.operators.medication import medication_classes
 from cohortforge.plans import dictionary_jobs, followup_jobs
+from cohortforge.plans import reference_sql as R
 from cohortforge.session import is_file, list_names, path_exists
 from cohortforge.sources import dictionary as D
+from frames import assert_same_rows, duckdb_result, rows as plain_rows, spark_rows
+
+REFERENCE = {
+    followup_jobs.load_prior_release: R.reference_sql("prior_release_lines"),
+    followup_jobs.refresh_prior_release: R.REFRESHED_RELEASE_SQL,
+    followup_jobs.compare_release_files: R.RELEASE_FILE_CHANGES_SQL,
+    followup_jobs.incident_diabetes: R.reference_sql("incident_diabetes"),
+    followup_jobs.visit_change: R.reference_sql("visit_change"),
+    followup_jobs.nap_test_summary: R.NAP_TEST_SUMMARY_SQL,
+    followup_jobs.sleep_state_event_index: R.reference_sql("sleep_state_event_index"),
+}
 
 NAMES = [f.split()[0] for f in followup_jobs.PRIOR_FIELDS.split(", ")]
 
@@ -42,6 +55,15 @@ def folder(spark, sf0001, tmp_path_factory):
     return root
 
 
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+@pytest.mark.parametrize("job", REFERENCE, ids=lambda job: job.__name__)
+def test_job_matches_reference_sql(spark, job, tables):
+    root = os.path.join(os.environ["TEST_DATA_DIR"], tables)
+    got, want = job(spark, root), duckdb_result(root, REFERENCE[job])
+    assert list(got.columns) == list(want.columns)
+    assert_same_rows(spark_rows(got), plain_rows(want))
+
+
 def test_lines_are_loaded_or_set_aside(spark, folder):
     rows = {r.line_no: r for r in followup_jobs.load_prior_release(spark, folder).collect()}
     assert sorted(rows) == [2, 3, 4, 5, 6, 7, 8, 9]
