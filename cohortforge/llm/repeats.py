@@ -79,11 +79,13 @@ def find_anchors(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]
     return found, np.concatenate(grams)[first]
 
 
-def repeated_starts(contexts: np.ndarray, length: int) -> np.ndarray:
+def repeated_starts(contexts: np.ndarray, length: int, places: np.ndarray) -> np.ndarray:
     """For rows of aligned text, oldest first: which columns start a string that an older row has there, too.
 
-    `contexts` is a (rows, width) array of bytes.  The result has a column for
-    every start that leaves `length` bytes.
+    `contexts` is a (rows, width) array of bytes, and `places` numbers the rows
+    in ascending order; rows of one number show the same place of a text and
+    repeat nothing of each other.  The result has a column for every start that
+    leaves `length` bytes.
     """
     rows, width = contexts.shape
     columns = np.ascontiguousarray(contexts.T)
@@ -109,8 +111,9 @@ def repeated_starts(contexts: np.ndarray, length: int) -> np.ndarray:
         order, common = order[moved], shared
         if column <= width - length:
             runs = np.flatnonzero(common < length)
-            oldest = np.repeat(np.minimum.reduceat(order, runs), np.diff(np.append(runs, rows)))
-            repeated[column, order] = order != oldest
+            place = places[order]
+            oldest = np.repeat(np.minimum.reduceat(place, runs), np.diff(np.append(runs, rows)))
+            repeated[column, order] = place != oldest
     return repeated.T
 
 
@@ -158,9 +161,13 @@ def _context_rows(length: int, common: np.ndarray):
         # Documents come in order, so of equal contexts the first is the oldest of this task and
         # the rest are repeats.  However common a passage is, each task hands it on once.
         seen: set[bytes] = set()
+        last = None
         for batch in batches:
             rows = []
             for doc, tie, text, positions in zip(*(c.to_pylist() for c in batch.columns)):
+                if (doc, tie) == last:      # the same document again, which repeats nothing of itself
+                    continue
+                last = doc, tie
                 padded = pad * reach + text + pad * length
                 positions, known = sorted(positions), []
                 for at, cut in zip(positions, is_common(text, positions)):
@@ -181,7 +188,7 @@ def _context_rows(length: int, common: np.ndarray):
                 rows.extend((doc, tie, start, end, None, False) for start, end in merged(known))
             columns = list(zip(*rows)) or [()] * 6
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()))],
+                [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary(), pa.bool_()))],
                 names=["doc", "tie", "at", "end", "context", "single"])
     return run
 
@@ -201,7 +208,10 @@ def _span_rows(length: int):
         if not table.num_rows:
             return
         contexts = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        marks = repeated_starts(contexts, length)
+        # Rows of one document may come from several tasks, each with the same places.
+        key = np.stack([table[c].to_numpy() for c in ("doc", "tie", "at")])
+        places = np.cumsum((np.diff(key, prepend=key[:, :1]) != 0).any(axis=0))
+        marks = repeated_starts(contexts, length, places)
         starts = marks.shape[1]
         marks &= (contexts[:, :starts] != PAD) & (contexts[:, length - 1:] != PAD)
         edges = np.diff(np.pad(marks, ((0, 0), (1, 1))).astype(np.int8), axis=1)
@@ -219,7 +229,7 @@ def _keyed(docs: DataFrame) -> DataFrame:
     """`docs` with doc and tie, which tell texts apart and order them; a missing doc_id comes last."""
     return docs.withColumns({
         "\u0001doc": F.coalesce(F.col("doc_id").cast("bigint"), F.lit((1 << 63) - 1)),
-        "\u0001tie": F.hash(F.coalesce("text", F.lit("")))})
+        "\u0001tie": F.xxhash64(F.coalesce("text", F.lit("")))})
 
 
 def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK_CONTEXTS) -> DataFrame:
@@ -229,7 +239,7 @@ def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK
     """
     texts = _keyed(docs).filter(F.octet_length("text") >= length).select(
         F.col("\u0001doc").alias("doc"), F.col("\u0001tie").alias("tie"), F.col("text").cast("binary").alias("text"))
-    anchors = texts.mapInArrow(_anchor_rows(length), "gram bigint, times bigint, doc bigint, tie int, at int")
+    anchors = texts.mapInArrow(_anchor_rows(length), "gram bigint, times bigint, doc bigint, tie bigint, at int")
     found = anchors.withColumn("n", F.sum("times").over(Window.partitionBy("gram"))).filter("times = 0 or n > 1")
     positions = staged(found.groupBy("doc", "tie").agg(
         F.collect_set("at").alias("positions"),
@@ -238,13 +248,13 @@ def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK
     common = positions.select(F.inline("common")).distinct().orderBy(F.desc("n"), "gram").limit(MAX_COMMON).collect()
     around = texts.join(positions, ["doc", "tie"]).select("doc", "tie", "text", "positions").sortWithinPartitions(
         "doc", "tie").mapInArrow(_context_rows(length, np.array([r.gram for r in common], np.int64).view(np.uint64)),
-                                 "doc bigint, tie int, at int, end int, context binary, single boolean")
+                                 "doc bigint, tie bigint, at int, end int, context binary, single boolean")
     # Spans that are known already go along with any of the tasks.
     key = F.when(F.col("context").isNull(), F.xxhash64("doc", "at")).when(F.col("single"), F.xxhash64("context")).otherwise(
         F.xxhash64(F.substring("context", length - GRAM + 1, GRAM)))
     strings = (length - GRAM + 1) * sum(r.n for r in common)
     spans = around.repartition((count + strings) // task_contexts + 1, key).mapInArrow(
-        _span_rows(length), "doc bigint, tie int, start int, end int")
+        _span_rows(length), "doc bigint, tie bigint, start int, end int")
     return staged(spans.groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")
 
 
@@ -265,9 +275,10 @@ def without_repeats(docs: DataFrame, length: int = 100, keep: list[str] | None =
 
     A null text counts as empty; texts shorter than `length` bytes are kept
     whole.  Rows that repeat both doc_id and text are one document and share a
-    result; different texts of one doc_id are ordered by a hash.  A cut may begin
-    or end within a character; as_text makes kept a string, without the
-    characters that were cut in part.  Columns named removed or kept are replaced.
+    result, as do equal texts without a doc_id; different texts of one doc_id are
+    ordered by a hash.  A cut may begin or end within a character; as_text makes
+    kept a string, without the characters that were cut in part.  Columns named
+    removed or kept are replaced.
     """
     kept = [c for c in (keep or docs.columns) if c not in ("text", "removed", "kept")]
     spans = repeated_spans(docs, length)

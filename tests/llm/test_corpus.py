@@ -134,6 +134,19 @@ def test_repeated_passages(spark, docs, nothing):
     assert repeats.without_repeats(nothing, 100).count() == 0
 
 
+@pytest.mark.parametrize("partitions", [1, 4])
+def test_repeated_rows_lose_nothing_to_each_other(spark, partitions):
+    a, b, c, d = (" ".join(words(200 + i, 60)) for i in range(4))
+    rows = [(7, a)] * 6 + [(None, b)] * 6 + [(8, c + a)] * 3 + [(None, d + c + d)] * 3 + [(9, d), (9, d)]
+    docs = spark.createDataFrame([(i, t, t) for i, t in rows], "doc_id bigint, text string, whole string").repartition(partitions)
+    distinct = sorted(set(rows), key=lambda r: (r[0] is None, r[0] or 0))
+    want = dict(zip(distinct, plain_repeats([(k, t) for k, (_, t) in enumerate(distinct)]).values()))
+    got = [((r.doc_id, r.whole), bytes(r.kept)) for r in repeats.without_repeats(docs, 100).collect()]
+    assert Counter(got) == Counter((r, want[r]) for r in rows)
+    short = spark.createDataFrame([(1, a[:45])] * 6 + [(2, a[:45])], "doc_id bigint, text string").repartition(partitions)
+    assert {s.doc for s in repeats.repeated_spans(short, 40, task_contexts=5).collect()} == {2}      # contexts cut up
+
+
 def test_mixture_follows_weights(spark):
     r = random.Random(1)
     sizes = {("a", "x"): 900, ("a", "y"): 300, ("b", "x"): 300, ("b", None): 20}
