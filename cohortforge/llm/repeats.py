@@ -91,7 +91,7 @@ def repeated_starts(contexts: np.ndarray, length: int, places: np.ndarray) -> np
     columns = np.ascontiguousarray(contexts.T)
     repeated = np.zeros((width - length + 1, rows), bool)
     order = np.arange(rows)
-    common = np.zeros(rows, np.uint8)       # bytes that a suffix shares with the one before it
+    common = np.zeros(rows, np.min_scalar_type(width))      # bytes that a suffix shares with the one before it
     for column in range(width - 1, -1, -1):
         before = columns[column][order]     # the Burrows-Wheeler column of the interleave
         moved = np.argsort(before, kind="stable")
@@ -103,7 +103,7 @@ def repeated_starts(contexts: np.ndarray, length: int, places: np.ndarray) -> np
         level = np.frexp(gap)[1] - 1
         for i in range(int(level.max(initial=0))):
             minima.append(np.minimum(minima[-1][:-(1 << i)], minima[-1][1 << i:]))
-        shared = np.zeros(rows, np.uint8)
+        shared = np.zeros_like(common)
         for i, table in enumerate(minima):
             at = np.flatnonzero(same & (level == i))
             end = moved[at + 1]

@@ -147,6 +147,20 @@ def test_repeated_rows_lose_nothing_to_each_other(spark, partitions):
     assert {s.doc for s in repeats.repeated_spans(short, 40, task_contexts=5).collect()} == {2}      # contexts cut up
 
 
+@pytest.mark.parametrize("length", [100, 143, 144, 300])
+def test_long_strings_are_compared_whole(length):
+    row = np.random.default_rng(1).integers(97, 123, 2 * length - repeats.GRAM, np.uint8)
+    marks = repeats.repeated_starts(np.stack([row, row]), length, np.arange(2))
+    assert not marks[0].any() and marks[1].all()
+
+
+def test_long_passages_in_several_partitions(spark):
+    shared = " ".join(words(300, 200))
+    rows = [(i, " ".join(words(310 + i, 20)) + shared) for i in range(8)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string").repartition(4)
+    assert {r.doc_id: bytes(r.kept) for r in repeats.without_repeats(docs, 200).collect()} == plain_repeats(rows, 200)
+
+
 def test_mixture_follows_weights(spark):
     r = random.Random(1)
     sizes = {("a", "x"): 900, ("a", "y"): 300, ("b", "x"): 300, ("b", None): 20}
