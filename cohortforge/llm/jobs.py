@@ -86,9 +86,12 @@ def token_counts_for_packing(docs: DataFrame, keep: list[str]) -> DataFrame:
 
 
 def mixed_documents(docs: DataFrame) -> DataFrame:
-    """`docs` drawn to the target weights; the tables name no domains, so a hash deals sources to three."""
+    """`docs` drawn to the target weights, as many tokens as they have.
+
+    The tables name no domains, so a hash deals sources to three.
+    """
     levels = {"domain": F.concat(F.lit("domain"), F.crc32("source") % 3), "lang": F.col("lang"), "source": F.col("source")}
-    return mixing.mix(docs, levels, MIXTURE_WEIGHTS, share=0.9, count_tokens=token_counts_for_packing)
+    return mixing.mix(docs, levels, MIXTURE_WEIGHTS, share=1.0, count_tokens=token_counts_for_packing)
 
 
 def document_mixture(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from cohortforge.llm import components, mixing, repeats, simhash, warc
+from cohortforge.llm import components, jobs, mixing, repeats, simhash, warc
 
 SCHEMA = "doc_id bigint, text string, component_id string, removed string"
 
@@ -183,6 +183,14 @@ def test_mixture_follows_weights(spark):
     assert mixing.mix(docs.limit(0), {"d": F.col("d")}, {}, 0.5, count).count() == 0
 
 
+def test_mixture_is_as_large_as_its_input(spark, monkeypatch):
+    monkeypatch.setattr(jobs, "token_counts_for_packing", lambda t, keep: t.select(*keep, F.lit(10).alias("tokens")))
+    rows = [(i, f"text {i}", lang, f"{lang}{i % 2}") for i, lang in enumerate(["en", "fr", "de", "es"] * 100)]
+    drawn = jobs.mixed_documents(spark.createDataFrame(rows, "doc_id bigint, text string, lang string, source string"))
+    leaves = 8      # each may fall short by a part of a document
+    assert len(rows) - leaves <= drawn.count() <= len(rows)
+
+
 def test_archive_round_trip(spark, tmp_path):
     html = ["", None, "short", "short", "ü" * 600, "ü" * 600, "ü" * 600, "a\r\n\r\nWARC/1.1\r\n" * 90, "z" * 999, "z" * 999]
     urls = ["http://a.b/ü x", None, "line\r\nbreak: 1"] + ["http://c.d/"] * 7
