@@ -1,4 +1,4 @@
-"""Removing passages that occur earlier in the corpus, by merged Burrows-Wheeler transforms.
+"""Removing passages that occur earlier in the corpus, by sorting the text around repeated anchors.
 
 A byte goes if it lies in a string of `length` bytes that also starts earlier:
 in a document of a smaller doc_id, or before in the same one.
@@ -7,13 +7,13 @@ A suffix array of a whole corpus fits no machine, and most suffixes repeat
 nothing.  So anchors are chosen first: in every string of `length` bytes the
 32-byte gram with the smallest hash.  Equal strings have equal anchors, and an
 anchor that occurs once rules out all strings it stands for.  The texts around
-repeated anchors, dealt out by their anchor, are the shards.
+repeated anchors, the contexts, are dealt out by their anchor.
 
-Within a task the shards' suffixes are interleaved in sorted order.  One pass
-per byte moves all suffixes one byte to the left: the bytes before them are
-the Burrows-Wheeler column, and distributing the interleave stably by that
-column puts the longer suffixes in order.  No suffix is ever compared or sorted
-again.  Common prefixes of neighbours follow from those of the pass before, and
+Within a task the contexts are aligned at the anchor and their suffixes kept in
+sorted order.  One pass per byte moves all suffixes one byte to the left, and
+distributing them stably by that byte puts the longer suffixes in order.  No
+suffix is ever compared or sorted again, and no Burrows-Wheeler transform is
+built or merged.  Common prefixes of neighbours follow from those of the pass before, and
 a run of neighbours that share `length` bytes is an interval of repeats.
 
 An anchor that stands in very many different contexts would fill a task.  Its
@@ -93,7 +93,7 @@ def repeated_starts(contexts: np.ndarray, length: int, places: np.ndarray) -> np
     order = np.arange(rows)
     common = np.zeros(rows, np.min_scalar_type(width))      # bytes that a suffix shares with the one before it
     for column in range(width - 1, -1, -1):
-        before = columns[column][order]     # the Burrows-Wheeler column of the interleave
+        before = columns[column][order]     # the byte that each suffix grows by
         moved = np.argsort(before, kind="stable")
         # Suffixes that become neighbours share the least that any two between them did, and the new byte.
         minima = [common]
