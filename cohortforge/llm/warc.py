@@ -3,17 +3,22 @@
 Reading plans one task per group of files.  A record's headers are parsed
 first; filters on them are applied before its payload is touched, and a payload
 that is filtered out or not asked for is skipped, not decoded.  Files may be
-plain (`.warc`) or compressed record by record (`.warc.gz`).
+plain (`.warc`) or compressed record by record (`.warc.gz`).  Compressed records
+written here state their length in the gzip header, so that readers can skip
+them; in files without these lengths every payload is inflated.
 """
 
 from __future__ import annotations
 
 import gzip
 import json
+import struct
 import uuid
+import zlib
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import datetime, timezone
-from io import BufferedReader
+from io import BufferedReader, RawIOBase
 from typing import BinaryIO
 from urllib.parse import quote
 
@@ -35,6 +40,9 @@ HEADERS_SCHEMA = ("record_id string, record_type string, target_uri string, refe
 SCHEMA = HEADERS_SCHEMA + ", payload binary"
 MANIFEST = "_files.json"
 BATCH_BYTES = 8 << 20
+#: Start of the extra field in a gzip header that holds the record's compressed length, and the field's form.
+LENGTH_FIELD = struct.pack("<H2sH", 12, b"RL", 8)
+LENGTH_FORM = "<10s6sQ"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
 
@@ -66,6 +74,48 @@ def record_bytes(row: dict) -> bytes:
     return "\r\n".join(lines).encode() + b"\r\n\r\n" + payload + b"\r\n\r\n"
 
 
+def compressed_record(data: bytes) -> bytes:
+    """`data` as a gzip member whose header states the member's length."""
+    member = gzip.compress(data, 4)
+    header = member[:3] + b"\x04" + member[4:10]        # the flag for an extra field
+    return struct.pack(LENGTH_FORM, header, LENGTH_FIELD, len(member) + 14) + member[10:]
+
+
+class CompressedRecord(RawIOBase):
+    """The gzip member that starts at a file's position, inflated only as far as it is read."""
+
+    def __init__(self, file: BinaryIO):
+        self.file, self.member = file, zlib.decompressobj(31)
+
+    def readable(self) -> bool:
+        return True
+
+    def readinto(self, buffer) -> int:
+        data = b""
+        while not data and not self.member.eof:
+            packed = self.member.unconsumed_tail or self.file.read(4096)
+            data = self.member.decompress(packed, len(buffer))
+            if not packed and not data:
+                raise EOFError("a compressed record ends early")
+        buffer[:len(data)] = data
+        return len(data)
+
+
+def record_streams(file: BufferedReader, compressed: bool) -> Iterator[BinaryIO]:
+    """For each record a stream that stands at its start; after the last one, a stream at its end."""
+    while compressed:
+        start = file.tell()
+        head = file.read(struct.calcsize(LENGTH_FORM))
+        file.seek(start)
+        if head[10:16] != LENGTH_FIELD or head[:4] != b"\x1f\x8b\x08\x04":
+            break
+        yield BufferedReader(CompressedRecord(file), 1024)
+        file.seek(start + struct.unpack(LENGTH_FORM, head)[2])
+    stream = gzip.open(file) if compressed else file
+    while True:
+        yield stream
+
+
 def read_headers(stream: BinaryIO) -> dict[str, str] | None:
     """The next record's headers by lower-case name, or None at the end."""
     line = stream.readline()
@@ -149,14 +199,17 @@ class WarcReader(DataSourceReader):
         rows, size = [], 0
         for path in partition.paths:
             with system.open_input_file(path) as raw:
-                stream = gzip.open(raw) if path.endswith(".gz") else BufferedReader(raw)
-                while (headers := read_headers(stream)) is not None:
+                for stream in record_streams(BufferedReader(raw), path.endswith(".gz")):
+                    if (headers := read_headers(stream)) is None:
+                        break
                     row, length = header_row(headers), int(headers.get("content-length", 0))
                     wanted = self.wanted(row)
                     if wanted and "payload" in self.names:
                         row["payload"] = stream.read(length)
                         size += length
-                    else:
+                        if not stream.seekable():       # the record's own stream, which ends with a checksum
+                            stream.read()
+                    elif stream.seekable():
                         stream.seek(length, 1)
                     if wanted:
                         rows.append(row)
@@ -185,7 +238,7 @@ class WarcWriter(DataSourceArrowWriter):
             for batch in iterator:
                 for i in range(batch.num_rows):
                     data = record_bytes(batch.slice(i, 1).to_pylist()[0])
-                    out.write(gzip.compress(data, 4) if self.suffix.endswith(".gz") else data)
+                    out.write(compressed_record(data) if self.suffix.endswith(".gz") else data)
         return WrittenFile(name)
 
     def commit(self, messages):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import hashlib
 import random
 from collections import Counter
@@ -212,3 +213,25 @@ def test_archive_round_trip(spark, tmp_path):
         assert warc.read_archive(spark, path).filter("target_uri is null").count() == 1
     warc.write_archive(records.drop("page_id").limit(0), str(tmp_path / "none"))
     assert warc.read_archive(spark, str(tmp_path / "none")).count() == 0
+
+
+def test_skipped_payloads_are_not_inflated(spark, tmp_path):
+    payload = np.random.default_rng(1).bytes(300_000)
+    rows = [("urn:a", "response", payload), ("urn:b", "revisit", b""), ("urn:c", "response", b"short")]
+    records = spark.createDataFrame(rows, "record_id string, record_type string, payload binary").coalesce(1)
+    for column in ("target_uri", "refers_to", "payload_digest"):
+        records = records.withColumn(column, F.lit(None).cast("string"))
+    warc.write_archive(records.withColumn("payload_bytes", F.octet_length("payload").cast("bigint")), str(tmp_path / "a"))
+    file, = (f for f in (tmp_path / "a").glob("*.warc.gz") if f.stat().st_size > 300_000)
+    data = file.read_bytes()
+    # Other tools' files have no lengths; each record is a plain gzip member.
+    plain = tmp_path / "plain.warc.gz"
+    plain.write_bytes(b"".join(gzip.compress(b"WARC/1.1\r\n" + r) for r in gzip.decompress(data).split(b"WARC/1.1\r\n")[1:]))
+    for path in (file, plain):
+        assert [(r.record_id, bytes(r.payload)) for r in warc.read_archive(spark, str(path)).collect()] == [(i, p) for i, _, p in rows]
+    # Made up for the test: a payload damaged on purpose, which shows whether it is inflated.
+    file.write_bytes(data[:100_000] + bytes(100_000) + data[200_000:])
+    assert [r.record_id for r in warc.read_archive(spark, str(file), payload=False).collect()] == ["urn:a", "urn:b", "urn:c"]
+    assert [r.record_id for r in warc.read_archive(spark, str(file)).filter("record_type = 'revisit'").collect()] == ["urn:b"]
+    with pytest.raises(Exception, match="zlib|check|inva"):
+        warc.read_archive(spark, str(file)).collect()
