@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cohortforge.llm import divergence, mixing, packing, repeats, simhash, token_counts, toxicity, url_rules, warc
+from cohortforge.llm import (
+    divergence, infilling, languages, mixing, packing, repeats, resampling, simhash, token_counts, toxicity, url_rules, warc,
+)
 from cohortforge.llm.columns import with_text_columns
 from cohortforge.session import new_run_dir
 from cohortforge.sources.tables import read_table
@@ -28,6 +30,11 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def is_held_out() -> Column:
+    """Whether a document is kept out of training: its id has a CRC32 divisible by 5."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, by a model trained on four fifths of the labels.
 
@@ -35,7 +42,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     their rows show the accuracy on unseen texts.
     """
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
+    held_out = is_held_out()
     model = toxicity.fit_toxicity(docs, labels.filter(~held_out))
     return toxicity.score_toxicity(docs, model, ["doc_id"]).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"),
@@ -127,3 +134,22 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     n_removed = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, s: n + s["end"] - s["start"])
     return cut.select("doc_id", (F.octet_length("kept") + n_removed).alias("n_bytes"), n_removed.alias("n_removed"),
                       F.size("removed").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilling_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Half of the documents rearranged for filling in the middle, with digests of the new and the rebuilt text."""
+    texts = infilling.fill_in_middle(read_table(spark, folder, "documents"))
+    return texts.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"),
+                        F.sha2(infilling.restored(F.col("output"), F.col("form")), 256).alias("restored_sha256"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Languages of every document, learnt from four fifths of those whose language is known."""
+    docs = read_table(spark, folder, "documents")
+    found = languages.identify_languages(docs, languages.fit_languages(docs.filter(~is_held_out())))
+    return found.select("doc_id", is_held_out().alias("held_out"), "lang_pred", "score", "languages")
+
+
+def benchmark_like_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
