@@ -104,3 +104,16 @@ def compare_tables(old: DataFrame, new: DataFrame, keys: Sequence[str], tol: flo
         F.max(F.when(F.col(side) == 1, F.lit(True))).alias("has_new"),
     )
     return _changes(g, keys, fields, tol)
+
+
+def unequal_counts(source: DataFrame, other: DataFrame, names: Sequence[str] = ("n_source", "n_other")) -> DataFrame:
+    """The rows that two tables without a key hold a different number of times, with both counts.
+
+    Rows are equal if all columns are: NULL equals NULL and NaN equals NaN.
+    Both tables need the same columns.  Copies are counted before they are
+    shuffled, so a row that fills much of a table costs no more than others.
+    """
+    columns = [f"`{c}`" for c in source.columns]
+    side = lambda df, i: df.select(*columns, *[F.lit(int(i == j)).cast("bigint").alias(n) for j, n in enumerate(names)])
+    counts = side(source, 0).unionByName(side(other, 1)).groupBy(*columns).agg(*[F.sum(n).alias(n) for n in names])
+    return counts.filter(F.col(names[0]) != F.col(names[1]))

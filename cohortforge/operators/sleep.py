@@ -195,6 +195,13 @@ def normalized_events(events: DataFrame, streaming: bool = False) -> DataFrame:
         F.col("kind").isin("apnea", "hypopnea"))
 
 
+def scored_events(events: DataFrame, min_desaturation: float = 3) -> DataFrame:
+    """Apneas, and hypopneas with that much desaturation, one row each with onset_s and duration_s."""
+    raw = events.select("event_id", "recording_id", "onset_s", "duration_s", "kind", "desat_pct").distinct()
+    kind = F.lower(F.trim("kind"))
+    return raw.filter((kind == "apnea") | ((kind == "hypopnea") & (null_if_nan(F.col("desat_pct")) >= min_desaturation)))
+
+
 def event_counts(events: DataFrame) -> DataFrame:
     """Per recording: events scored at 3% and 4% desaturation and the duration
     sum and count over the 4% events with a known duration (partial aggregates

@@ -9,7 +9,10 @@ from cohortforge import study
 from cohortforge.operators.compare import compare_snapshots
 from cohortforge.operators.dedupe import dedupe_first
 from cohortforge.operators.medication import class_prevalence, medication_classes
+from cohortforge.operators.frequent import frequent_values
+from cohortforge.operators.sketches import shared_values, store_summary
 from cohortforge.operators.summary import approx_distinct
+from cohortforge.session import new_run_dir
 from cohortforge.sources.tables import read_table
 
 PARTICIPANT_TABLES = ("visits", "visit_drugs", "covariates", "mslt", "mailed_survey", "recordings")
@@ -36,6 +39,20 @@ def participants_per_table(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def participants_in_common(spark: SparkSession, root: str, summaries: str | None = None) -> DataFrame:
+    """About how many participants each pair of cohort tables shares, from one stored summary a table."""
+    summaries = summaries or new_run_dir(spark, "participants")
+    for table in PARTICIPANT_TABLES:
+        store_summary(read_table(spark, root, table), "subject_id", table, summaries)
+    return shared_values(spark.read.parquet(summaries), PARTICIPANT_TABLES).withColumnsRenamed(
+        {"name_a": "table_a", "name_b": "table_b"})
+
+
+def frequent_notes(spark: SparkSession, root: str) -> DataFrame:
+    """Notes that one in 10,000 rows or more repeat word for word, with bounds of their number."""
+    return frequent_values(read_table(spark, root, "covariates"), "Notes").withColumnRenamed("value", "notes")
+
+
 def visit_load_cutoff(visits: DataFrame) -> int:
     """A default cutoff between an initial load and later corrections: the
     midpoint of the first and last load times, in microseconds since the

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from cohortforge import study
 from cohortforge.operators import checks as Q
+from cohortforge.operators.nearest import nearest_names
 from cohortforge.session import new_run_dir
 from cohortforge.sources import dictionary as D
 from cohortforge.sources.release import write_csv
@@ -80,19 +81,31 @@ def repeated_keys(spark: SparkSession, root: str) -> DataFrame:
     return out
 
 
+def _missing_names(parsed: DataFrame) -> DataFrame:
+    """Domains and forms that variables refer to but that have no file."""
+    v = D.variables(parsed)
+    names = lambda kind: parsed.filter(F.col("kind") == kind).select(F.col("file_name").alias("name"))
+    return Q.check_references(v.filter(F.col("domain").isNotNull()), ["domain"], names("domains"), ["name"], "domain_exists").unionByName(
+        Q.check_references(v.select(F.explode("forms").alias("form")), ["form"], names("forms"), ["name"], "form_exists"))
+
+
+def suggested_references(spark: SparkSession, root: str) -> DataFrame:
+    """The existing name closest to each missing domain or form."""
+    p = _parsed(spark, root)
+    orphans = _missing_names(p)
+    rule = F.when(F.col("kind") == "domains", "domain_exists").when(F.col("kind") == "forms", "form_exists")
+    existing = p.select(rule.alias("kind"), F.col("file_name").alias("name")).filter("kind is not null").distinct()
+    closest = nearest_names(orphans.select(F.col("rule").alias("kind"), F.col("value").alias("missing")), existing)
+    return orphans.join(closest.withColumnsRenamed({"kind": "rule", "missing": "value"}), ["rule", "value"], "left").select(
+        "rule", "value", "n", "suggestion", "distance")
+
+
 def orphan_references(spark: SparkSession, root: str) -> DataFrame:
     """References with no parent: dictionary domains and forms, and recordings,
     epochs and events that point at missing visits or recordings."""
-    p = _parsed(spark, root)
-    v = D.variables(p)
-    domain_files = p.filter(F.col("kind") == "domains").select(F.col("file_name").alias("name"))
-    form_files = p.filter(F.col("kind") == "forms").select(F.col("file_name").alias("name"))
-    listed_forms = v.select(F.explode("forms").alias("form"))
     recs = read_table(spark, root, "recordings")
     parts = [
-        Q.check_references(v.filter(F.col("domain").isNotNull()), ["domain"], domain_files, ["name"],
-                           "domain_exists"),
-        Q.check_references(listed_forms, ["form"], form_files, ["name"], "form_exists"),
+        _missing_names(_parsed(spark, root)),
         Q.check_references(recs, list(study.VISIT_KEYS), read_table(spark, root, "visits"),
                            list(study.VISIT_KEYS), "recording_visit"),
         Q.check_references(read_table(spark, root, "sleep_epochs"), ["recording_id"], recs, ["recording_id"],

@@ -106,19 +106,26 @@ def _years(start: Column, end: Column) -> Column:
     return F.datediff(end, start) / DAYS_PER_YEAR
 
 
-def incident_diabetes(spark: SparkSession, root: str) -> DataFrame:
-    """Participants free of diabetes at first: whether they reported it later, and after how many years."""
-    visits = dedupe_first(read_table(spark, root, "visits").select(*study.VISIT_KEYS, "row_ord", "diabetes_ynd", "psg_date"))
-    told = visits.filter("visit_no is not null and diabetes_ynd in ('Y', 'N')")
-    visit = F.struct("visit_no", "diabetes_ynd", "psg_date")
+def diabetes_spans(visits: DataFrame) -> DataFrame:
+    """Follow-up of participants free of diabetes at first: their first, last, onset and end visits as structs.
+
+    end is the visit at which they first reported diabetes (onset) or else the last one.
+    """
+    kept = dedupe_first(visits.select(*study.VISIT_KEYS, "row_ord", "diabetes_ynd", "psg_date", "ahi"))
+    told = kept.filter("visit_no is not null and diabetes_ynd in ('Y', 'N')")
+    visit = F.struct("visit_no", "diabetes_ynd", "psg_date", "ahi")
     spans = told.groupBy("subject_id").agg(
         F.min(visit).alias("first"), F.max(visit).alias("last"),
         F.min(F.when(F.col("diabetes_ynd") == "Y", visit)).alias("onset"))
-    spans = spans.filter("first.diabetes_ynd = 'N' and last.visit_no > first.visit_no").withColumn(
+    return spans.filter("first.diabetes_ynd = 'N' and last.visit_no > first.visit_no").withColumn(
         "end", F.coalesce("onset", "last"))
-    return spans.select("subject_id", F.col("first.visit_no").alias("first_visit_no"), F.col("end.visit_no").alias("end_visit_no"),
-                        F.col("onset").isNotNull().alias("incident"),
-                        _years(F.col("first.psg_date"), F.col("end.psg_date")).alias("followup_years"))
+
+
+def incident_diabetes(spark: SparkSession, root: str) -> DataFrame:
+    """Participants free of diabetes at first: whether they reported it later, and after how many years."""
+    return diabetes_spans(read_table(spark, root, "visits")).select(
+        "subject_id", F.col("first.visit_no").alias("first_visit_no"), F.col("end.visit_no").alias("end_visit_no"),
+        F.col("onset").isNotNull().alias("incident"), _years(F.col("first.psg_date"), F.col("end.psg_date")).alias("followup_years"))
 
 
 def visit_change(spark: SparkSession, root: str) -> DataFrame:

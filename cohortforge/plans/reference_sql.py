@@ -96,3 +96,36 @@ UNION ALL SELECT NULL, NULL, 'column_removed', 'vital_status', NULL, NULL, NULL,
 UNION ALL SELECT NULL, NULL, 'column_added', column_name, NULL, NULL, NULL, NULL FROM (DESCRIBE visits)
     WHERE column_name NOT IN ('subject_id', 'visit_no', 'row_ord', 'loaded_at', {', '.join(f"'{c}'" for c in _TEXTS + _NUMBERS)})
 """ + "".join(f"UNION ALL {_changed(c, c in _NUMBERS)}\n" for c in _TEXTS + _NUMBERS)
+
+# The existing domain or form closest to each missing one.
+SUGGESTED_REFERENCES_SQL = rf"""
+WITH orphans AS (
+    SELECT rule, value, n FROM ({_body(reference_sql('orphan_references'))}) WHERE rule IN ('domain_exists', 'form_exists')
+), names AS (
+    SELECT DISTINCT CASE split_part(path, '/', 1) WHEN 'domains' THEN 'domain_exists' ELSE 'form_exists' END AS rule,
+           regexp_replace(split_part(path, '/', -1), '\.json$', '') AS name
+    FROM dict_files WHERE split_part(path, '/', 1) IN ('domains', 'forms')
+)
+SELECT rule, value, n, name AS suggestion, levenshtein(lower(value), lower(name))::INTEGER AS distance
+FROM orphans LEFT JOIN names USING (rule)
+QUALIFY row_number() OVER (PARTITION BY rule, value ORDER BY levenshtein(lower(value), lower(name)), name) = 1
+"""
+
+# Visits that contradict an earlier visit of the same participant.
+PARTICIPANT_CONTRADICTIONS_SQL = f"""
+WITH told AS (
+    SELECT harm_id, h.visit_no, nullif(harm_sex, 'not reported') AS sex, nullif(harm_race, 'not reported') AS race,
+           harm_age AS age, harm_ever_smoker AS smoker, diabetes_ynd AS diabetes
+    FROM ({_body(reference_sql('harmonized_visits'))}) h JOIN (
+        SELECT subject_id, visit_no, diabetes_ynd FROM visits
+        QUALIFY row_number() OVER (PARTITION BY subject_id, visit_no ORDER BY row_ord) = 1
+    ) v ON v.subject_id = harm_id AND v.visit_no = h.visit_no
+), pairs AS (
+    SELECT b.harm_id, b.visit_no, a.visit_no AS earlier, unnest([
+        {{'rule': 'sex', 'bad': a.sex <> b.sex}}, {{'rule': 'race', 'bad': a.race <> b.race}}, {{'rule': 'age', 'bad': a.age > b.age}},
+        {{'rule': 'ever_smoker', 'bad': a.smoker = 'yes' AND b.smoker = 'no'}},
+        {{'rule': 'diabetes', 'bad': a.diabetes = 'Y' AND b.diabetes = 'N'}}], recursive := true)
+    FROM told a JOIN told b ON a.harm_id = b.harm_id AND a.visit_no < b.visit_no
+)
+SELECT harm_id AS subject_id, visit_no, rule, max(earlier) AS earlier_visit_no FROM pairs WHERE bad GROUP BY ALL
+"""

@@ -11,6 +11,7 @@ from cohortforge.functions import scalars as S
 from cohortforge.operators.clean import (
     blank_to_null, lowercase_columns, manifest_names, select_by_manifest, transform_matching,
 )
+from cohortforge.operators.compare import unequal_counts
 from cohortforge.operators.link import lookup_columns
 from cohortforge.plans.visits import clean_visits
 from cohortforge.session import new_run_dir
@@ -44,6 +45,14 @@ def covariates_release_round_trip(spark: SparkSession, root: str, name: str = "c
     return read_release(spark, path, cov.schema)
 
 
+def unequal_release_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows that the covariates and their release file hold a different number of times.
+
+    The file has NULL for blank text, so exactly such rows appear if it is sound.
+    """
+    return unequal_counts(read_table(spark, root, "covariates"), covariates_release_round_trip(spark, root), ("n_source", "n_release"))
+
+
 def diary_clock_text(spark: SparkSession, root: str, pattern: str = study.DIARY_CLOCK_PATTERN) -> DataFrame:
     """HHMM diary clock columns rendered as HH:MM text, other columns unchanged."""
     return transform_matching(read_table(spark, root, "mslt"), pattern, S.hhmm_to_text)

@@ -43,8 +43,8 @@ def visit_dataset(visits: DataFrame, drugs: DataFrame, covariates: DataFrame,
     return left_enrich(linked, cov, study.VISIT_KEYS, right_unique=False)
 
 
-def harmonize_visit_rows(v: DataFrame, study_name: str = study.STUDY) -> DataFrame:
-    """Map cleaned, deduplicated visits to the 28 harmonized columns.
+def harmonize_visit_rows(v: DataFrame, study_name: str = study.STUDY, keep: tuple[str, ...] = ()) -> DataFrame:
+    """Map cleaned, deduplicated visits to the 28 harmonized columns, followed by `keep` as they are.
 
     One projection, no shuffle: every column is a recode, a top-code or a
     copy of the visit row.
@@ -68,7 +68,7 @@ def harmonize_visit_rows(v: DataFrame, study_name: str = study.STUDY) -> DataFra
         if expr is None:
             expr = F.col(aliases[f.name])
         out.append(expr.cast(f.dataType).alias(f.name))
-    return v.select(out)
+    return v.select(*out, *keep)
 
 
 def harmonize_visits(visits: DataFrame, study_name: str = study.STUDY,
