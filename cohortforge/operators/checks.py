@@ -113,13 +113,11 @@ def value_text(c: Column, dtype: T.DataType) -> Column:
     return c.cast("string")
 
 
-
-
 def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, bool]], options: DataFrame) -> DataFrame:
     """(rule, column, value, n) of a table checked against its dictionary.
 
-    `documented` maps a column name to (declared type, whether its domain lists
-    options); `options` holds these as (column, value).  undocumented: a column with no variable (value NULL,
+    `documented` maps a column name to (declared type, whether its domain
+    can be read); `options` holds the domain's values as (column, value).  undocumented: a column with no variable (value NULL,
     n 0).  uncastable: a value of a numeric or integer variable that does not
     read as a decimal number once surrounding spaces are trimmed (as in
     `coerce_types`), or is not whole for an integer.  out_of_domain: a value
@@ -134,7 +132,7 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, boo
         if meta is None:
             undocumented.append(f.name)
             continue
-        dtype, has_options = meta
+        dtype, has_domain = meta
         c = F.col(f"`{f.name}`")
         if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
             c = F.nanvl(c, F.lit(None).cast("double"))
@@ -152,7 +150,7 @@ def check_against_dictionary(df: DataFrame, documented: dict[str, tuple[str, boo
                 reads, whole = F.lit(False), F.lit(False)
             bad = ~reads | (~whole if dtype == "integer" else F.lit(False))
             rule = F.when(c.isNotNull() & bad, F.lit("uncastable"))
-        elif dtype == "choices" and has_options:
+        elif dtype == "choices" and has_domain:
             rule = F.when(c.isNotNull(), F.lit("out_of_domain"))
         if rule is not None:
             violations.append(F.when(rule.isNotNull(), F.struct(rule.alias("rule"), F.lit(f.name).alias("column"),

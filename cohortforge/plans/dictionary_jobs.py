@@ -169,8 +169,8 @@ def codebook_tables(spark: SparkSession, root: str, out_root: str | None = None)
 
 
 def documented_columns(spark: SparkSession, root: str, columns: list[str]) -> tuple[dict, DataFrame]:
-    """Declared type of the given columns and whether their domain lists options,
-    and a table (column, value) of these options.
+    """Declared type of the given columns and whether their domain can be read,
+    and a table (column, value) of its options.
 
     The first file per id counts and domains are matched without case.  One row
     per column is brought to the driver; the options, however many, stay a table.
@@ -178,8 +178,8 @@ def documented_columns(spark: SparkSession, root: str, columns: list[str]) -> tu
     p = _parsed(spark, root)
     v = D.first_per_id(D.variables(p)).filter(F.col("id").isin(*columns))
     meta = v.select(F.col("id").alias("column"), "type", F.lower("domain").alias("domain_key"))
-    values = D.domain_lookup(D.domain_options(p)).filter("value is not null").select("domain_key", "value").distinct()
-    types = meta.join(values.select("domain_key").distinct().withColumn("found", F.lit(True)), "domain_key", "left")
+    values = D.domain_lookup(p).filter("value is not null").select("domain_key", "value").distinct()
+    types = meta.join(D.readable_domains(p).select("domain_key", F.lit(True).alias("found")), "domain_key", "left")
     return ({r["column"]: (r["type"], bool(r["found"])) for r in types.collect()},
             meta.join(values, "domain_key").select("column", "value"))
 
@@ -199,10 +199,9 @@ def decoded_visit_labels(spark: SparkSession, root: str) -> DataFrame:
     visits = read_table(spark, root, "visits")
     p = _parsed(spark, root)
     v = D.first_per_id(D.variables(p)).filter(F.col("id").isin(*visits.columns) & F.col("domain").isNotNull())
-    lookup = D.domain_lookup(D.domain_options(p))
-    first = lookup.groupBy("domain_key", "value").agg(F.min_by("display_name", "position").alias("label"))
+    first = D.domain_lookup(p).groupBy("domain_key", "value").agg(F.min_by("display_name", "position").alias("label"))
     named = v.select(F.col("id").alias("column"), F.col("domain").alias("domain_name"), F.lower("domain").alias("domain_key"))
-    coded = named.join(lookup.select("domain_key").distinct(), "domain_key")
+    coded = named.join(D.readable_domains(p), "domain_key")
     types = {f.name: f.dataType for f in visits.schema.fields}
     pairs = []
     for r in coded.orderBy("column").collect():         # at most one row per visit column

@@ -41,12 +41,14 @@ def harmonized_surveys_table(spark: SparkSession, root: str) -> DataFrame:
 
 def harmonized_release(spark: SparkSession, root: str, version: str = study.RELEASE_VERSION,
                        release_root: str | None = None) -> DataFrame:
-    """Write the flagship harmonized release and return it as read back."""
+    """Write the flagship harmonized release in order and return its files as read back.
+
+    Part files are read in any order; apply `release_order` where the rows are needed in order.
+    """
     release_root = release_root or new_run_dir(spark, "release")
     df = harmonized_dataset(read_table(spark, root, "visits"), read_table(spark, root, "mailed_survey"))
     path = write_release(df, release_root, f"{study.STUDY}-harmonized-dataset", version)
-    # Part files are read in any order, so the table is put in order again.
-    return release_order(read_release(spark, path, study.HARMONIZED_SCHEMA))
+    return read_release(spark, path, study.HARMONIZED_SCHEMA)
 
 
 def survey_release(spark: SparkSession, root: str, version: str = study.RELEASE_VERSION,

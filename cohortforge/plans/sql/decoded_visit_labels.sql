@@ -27,7 +27,8 @@ WITH parsed AS (
     FROM (SELECT path, file_name, doc, unnest(range(1, CAST(json_array_length(doc) AS BIGINT) + 1)) AS position
           FROM parsed WHERE kind = 'domains' AND json_type(doc) = 'ARRAY')
 ), dfile AS (
-    SELECT lower(domain) AS domain_key, min(path) AS path FROM opts GROUP BY lower(domain)
+    SELECT lower(file_name) AS domain_key, min(path) AS path FROM parsed
+    WHERE kind = 'domains' AND json_type(doc) = 'ARRAY' GROUP BY lower(file_name)
 ), firstlab AS (
     SELECT d.domain_key, o.value, arg_min(o.display_name, o.position) AS label
     FROM opts o JOIN dfile d USING (path) GROUP BY d.domain_key, o.value

@@ -27,7 +27,8 @@ WITH parsed AS (
     FROM (SELECT path, file_name, doc, unnest(range(1, CAST(json_array_length(doc) AS BIGINT) + 1)) AS position
           FROM parsed WHERE kind = 'domains' AND json_type(doc) = 'ARRAY')
 ), dfile AS (
-    SELECT lower(file_name) AS domain_key, min(path) AS path FROM opts GROUP BY lower(file_name)
+    SELECT lower(file_name) AS domain_key, min(path) AS path FROM parsed
+    WHERE kind = 'domains' AND json_type(doc) = 'ARRAY' GROUP BY lower(file_name)
 ), domain_values AS (
     SELECT d.domain_key, o.value FROM opts o JOIN dfile d USING (path) WHERE o.value IS NOT NULL
 ), v1 AS (
@@ -51,7 +52,7 @@ WITH parsed AS (
                 (typed.column_type = 'VARCHAR' AND NOT regexp_full_match(trim(typed.val), '[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)'))
                 OR (v1.type = 'integer' AND TRY_CAST(trim(typed.val) AS DOUBLE) <> floor(TRY_CAST(trim(typed.val) AS DOUBLE))))
                 THEN 'uncastable'
-            WHEN v1.type = 'choices' AND lower(v1.domain) IN (SELECT domain_key FROM domain_values)
+            WHEN v1.type = 'choices' AND lower(v1.domain) IN (SELECT domain_key FROM dfile)
                  AND typed.txt NOT IN (SELECT value FROM domain_values d WHERE d.domain_key = lower(v1.domain))
                 THEN 'out_of_domain'
         END AS rule,

@@ -44,9 +44,14 @@ def parse(files: DataFrame) -> DataFrame:
     session is told here.
     """
     files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    # The parser stops after the first value.  The body is therefore put into a list in front of its own
+    # digest, which is found there only if the body is one value with nothing after it.
+    digest = F.sha2("body", 256)
+    listed = F.try_parse_json(F.concat(F.lit("["), F.col("body"), F.lit(',"'), digest, F.lit('"]')))
+    whole = (F.size(F.try_variant_get(listed, "$", "array<variant>")) == 2) & (F.try_variant_get(listed, "$[1]", "string") == digest)
     return files.select("path", "body", F.nullif(kind(F.col("path")), F.lit("")).alias("kind"),
                         file_name(F.col("path")).alias("file_name"),
-                        F.try_parse_json(F.col("body")).alias("doc"))
+                        F.when(whole, F.try_variant_get(listed, "$[0]", "variant")).alias("doc"))
 
 
 def json_type(doc: Column, path: str = "$") -> Column:
@@ -110,13 +115,6 @@ def first_per_id(variable_rows: DataFrame) -> DataFrame:
     return first_per_key(variable_rows.filter(F.col("id").isNotNull()), ["id"], [F.col("path").asc()])
 
 
-def domain_lookup(options: DataFrame) -> DataFrame:
-    """Options keyed by the lower-cased domain name; when several domain files
-    share a name without case, the one with the smallest path counts."""
-    files = options.groupBy(F.lower("domain").alias("domain_key")).agg(F.min("path").alias("path"))
-    return options.join(files, "path").select("domain_key", "domain", "position", "value", "display_name")
-
-
 def domain_files(parsed: DataFrame) -> DataFrame:
     """One row per domain name matched without case: `domain_key`, the file
     that counts (the smallest path of those that parse as a list, if any does)
@@ -127,3 +125,14 @@ def domain_files(parsed: DataFrame) -> DataFrame:
                F.size(F.try_variant_get(F.col("doc"), "$", "array<variant>"))).alias("n_options"))
     return d.groupBy("domain_key").agg(F.min_by(F.struct("path", "n_options"), F.struct(F.col("n_options").isNull(), F.col("path"))).alias("f")).select(
         "domain_key", F.col("f.path").alias("path"), F.col("f.n_options").cast("int").alias("n_options"))
+
+
+def readable_domains(parsed: DataFrame) -> DataFrame:
+    """`domain_key` and path of every domain whose file parses as a list, an empty one included."""
+    return domain_files(parsed).filter("n_options is not null").select("domain_key", "path")
+
+
+def domain_lookup(parsed: DataFrame) -> DataFrame:
+    """Options keyed by the domain name without case, from the file that counts for it."""
+    return domain_options(parsed).join(readable_domains(parsed), "path").select(
+        "domain_key", "domain", "position", "value", "display_name")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cohortforge.session import list_names, path_exists
+from cohortforge.sources.tables import load_extract
 
 CSV_OPTIONS = {
     "header": "true",
@@ -28,7 +29,6 @@ CSV_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
     "encoding": "UTF-8",
 }
-READ_OPTIONS = dict(CSV_OPTIONS, multiLine="true", mode="FAILFAST")
 
 
 def release_file(name: str, version: str) -> str:
@@ -65,7 +65,7 @@ def write_release(df: DataFrame, root: str, name: str, version: str, replace: bo
 
 def read_release(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """Read a release CSV back with a declared schema."""
-    return spark.read.schema(schema).options(**READ_OPTIONS).csv(path)
+    return load_extract(spark, path, "csv", schema, mode="FAILFAST", **CSV_OPTIONS)
 
 
 def archive_snapshot(df: DataFrame, current_path: str, archive_path: str, snapshot_date: str) -> None:

@@ -6,6 +6,7 @@ from __future__ import annotations
 import pytest
 
 from cohortforge.operators import checks as Q
+from cohortforge.plans import dictionary_jobs
 from cohortforge.sources import dictionary as D
 
 # made-up dictionary files, each with one defect (or none)
@@ -93,3 +94,33 @@ def test_size_counts_characters_not_bytes(parsed):
 def test_domain_files_match_without_case(parsed):
     files = {r.domain_key: r.n_options for r in D.domain_files(parsed).collect()}
     assert files == {"gender": 2, "numbers": 1, "bad name": 1, "trailing": None}
+
+
+@pytest.fixture(scope="module")
+def odd_dictionary(spark, sf0001, tmp_path_factory):
+    """Visits with a dictionary made up for the test: an empty domain, and text after the end of JSON bodies."""
+    root = str(tmp_path_factory.mktemp("dictionary"))
+    files = [("variables/v/sex.json", '{"id": "sex", "display_name": "Sex", "type": "choices", "domain": "None"}'),
+             ("variables/v/smoke.json", '{"id": "smoke", "display_name": "Smoke", "type": "choices", "domain": "absent"}'),
+             ("domains/none.json", " []\n"), ("variables/v/more.json", '{"id": "more", "type": "text", "display_name": "M"}}'),
+             ("domains/tail.json", '[{"value": "1", "display_name": "one"}] trailing'), ("forms/two.json", '{"id": "two"}, {"id": "x"}'),
+             ("forms/null.json", "null"), ("forms/empty.json", ""), ("forms/fine.json", '{"id": "fine"}')]
+    spark.createDataFrame(files, "path string, body string").write.parquet(f"{root}/dict_files.parquet")
+    spark.read.parquet(f"{sf0001}/visits.parquet").write.parquet(f"{root}/visits.parquet")
+    return root
+
+
+def test_text_after_a_value_makes_a_body_invalid(spark, odd_dictionary):
+    problems = {r.path: r.rule for r in dictionary_jobs.json_problems(spark, odd_dictionary).collect()}
+    assert problems == {"variables/v/more.json": "json", "domains/tail.json": "json", "forms/two.json": "json",
+                        "forms/empty.json": "json", "forms/null.json": "shape"}
+    assert dictionary_jobs.dictionary_options(spark, odd_dictionary).count() == 0
+
+
+def test_an_empty_domain_has_no_codes(spark, odd_dictionary):
+    sexes = spark.read.parquet(f"{odd_dictionary}/visits.parquet").groupBy("sex").count().filter("sex is not null").collect()
+    found = dictionary_jobs.visits_against_dictionary(spark, odd_dictionary).filter("rule = 'out_of_domain'").collect()
+    assert {(r["column"], r["value"], r.n) for r in found} == {("sex", r.sex, r["count"]) for r in sexes}
+    labels = dictionary_jobs.decoded_visit_labels(spark, odd_dictionary)
+    assert {(r["column"], r.label) for r in labels.collect()} == {("sex", None)}
+    assert labels.count() == spark.read.parquet(f"{odd_dictionary}/visits.parquet").count()
