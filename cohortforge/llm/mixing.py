@@ -101,8 +101,10 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     inside = drawn.join(border, [*path, "range"]).withColumn(
         "end", F.col("before") + F.sum("tokens").over(up_to([*path, "range"], "place")))
     limits = inside.groupBy(*path).agg(F.min(F.when(F.col("end") > F.col("rest"), F.col("place"))).alias("limit"))
-    plan = staged(plan.join(limits, path, "left").select(*path, "epochs", "limit"), "mix-limits")
-    draws = F.col("epochs") + F.coalesce(place < F.col("limit"), F.lit(False)).cast("int")
+    # These names meet the input's columns, which may be called the same.
+    plan = staged(plan.join(limits, path, "left").select(
+        *path, F.col("epochs").alias("\u0001epochs"), F.col("limit").alias("\u0001limit")), "mix-limits")
+    draws = F.col("\u0001epochs") + F.coalesce(place < F.col("\u0001limit"), F.lit(False)).cast("int")
     return placed.join(plan, path).select(
         *[c for c in docs.columns if c != "epoch"],
         F.explode(F.when(draws > 0, F.sequence(F.lit(0), draws - 1)).otherwise(F.array().cast("array<int>"))).alias("epoch"))

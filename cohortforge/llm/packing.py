@@ -10,6 +10,7 @@ sequence holds parts of two documents.
 from __future__ import annotations
 
 import base64
+import re
 
 import numpy as np
 import pyarrow as pa
@@ -21,6 +22,9 @@ from cohortforge.llm.columns import with_text_columns
 #: How byte-level BPE cuts a text before merging.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+#: Runs of Unicode white space that are encoded apart, as the pattern can't look past a million of them.
+LONG_SPACE = re.compile("[\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]{4096,}")
+
 
 def load_encoder(ranks: bytes, special: dict[str, int]):
     """A function from a text to its ids (uint32), from a file of base64 tokens and ranks.
@@ -29,9 +33,21 @@ def load_encoder(ranks: bytes, special: dict[str, int]):
     """
     import tiktoken
     merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
-    encoding = tiktoken.Encoding("corpus", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
+    texts = tiktoken.Encoding("texts", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens=special)
+    spaces = tiktoken.Encoding("spaces", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
     known = set(special)
-    return lambda text: encoding.encode_to_numpy(text.decode(), allowed_special=known)
+
+    def encode(text: bytes) -> np.ndarray:
+        text, start, parts = text.decode(), 0, []
+        for run in LONG_SPACE.finditer(text):
+            # The last space of a run belongs to what follows, unless that is a special token or nothing.
+            alone = run.end() == len(text) or text.startswith(tuple(known), run.end())
+            end = run.end() if alone else run.end() - 1
+            parts += [texts.encode_to_numpy(text[start:run.start()], allowed_special=known), spaces.encode_to_numpy(text[run.start():end])]
+            start = end
+        return np.concatenate([*parts, texts.encode_to_numpy(text[start:], allowed_special=known)])
+
+    return encode
 
 
 def piece_lengths(tokens: int, sequence_length: int) -> list[int]:

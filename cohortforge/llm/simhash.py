@@ -128,8 +128,7 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3, max_distance:
                                     ["doc_id", "content"]), "fingerprints")
     # One doc_id may stand for several groups, if its rows have different texts.
     stays = _grouped(rows, max_distance).filter(F.col("doc_id").eqNullSafe(F.col("component_id"))).groupBy("root").agg(
-        F.first("doc_id").alias("kept_id"), F.min("content").alias("kept_content")).select("kept_id", "kept_content")
-    kept = docs.join(stays, F.col("doc_id").eqNullSafe(F.col("kept_id")) & (content == F.col("kept_content")),
-                     "left_semi")
+        F.first("doc_id").alias("\u0001id"), F.min("content").alias("\u0001content")).drop("root")
+    kept = docs.join(stays, F.col("doc_id").eqNullSafe(F.col("\u0001id")) & (content == F.col("\u0001content")), "left_semi")
     row = F.row_number().over(Window.partitionBy("doc_id", content).orderBy(F.lit(1)))
     return kept.select("*", row.alias("\u0001row")).filter("`\u0001row` = 1").select(*docs.columns)

@@ -4,6 +4,9 @@ Only documents are labelled, yet usually a sentence or two make a text toxic.
 A sentence gets a score from its words, a document the noisy-or of its
 sentences: 1 - (1 - p1)(1 - p2)...  Fitting that to the document labels teaches
 the model which sentences are to blame, so it can point at them.
+
+A sentence counts by how much likelier its words make it than a sentence without
+evidence is, or a long text would look toxic by its length alone.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ STEM_BYTES = 5
 #: Weaker evidence is dropped: summed over long sentences it would be noise.
 MIN_WEIGHT = 0.5
 
+#: Chance that a document is labelled toxic for another reason than its sentences; keeps fitting steady.
+UNEXPLAINED = 0.01
+
 # Lower-cases A-Z; sentence ends become line feeds, other ASCII marks spaces.
 _CLEAN = bytes(
     10 if chr(c) in ".!?\n\r" else
@@ -70,6 +76,16 @@ def _sentence_features() -> callable:
     return apply
 
 
+def sigmoid(z):
+    return 1 / (1 + np.exp(-np.clip(z, -30, 30)))
+
+
+def sentence_excess(evidence: np.ndarray, bias: float) -> np.ndarray:
+    """-log(1 - p) of each sentence's probability beyond that of one without evidence; evidence against counts as none."""
+    rise = lambda z: np.log1p(np.exp(np.clip(z, -30, 30)))
+    return rise(np.maximum(evidence, 0) + bias) - rise(bias)
+
+
 def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_bytes: int) -> DataFrame:
     """At most `max_documents` labelled documents, half of each label if there are enough.
 
@@ -108,11 +124,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 4_000,
     share = np.where(toxic, 0.5 / max(1, toxic.sum()), 0.5 / max(1, (~toxic).sum()))
     w, m, v = np.zeros(len(used)), np.zeros(len(used) + 1), np.zeros(len(used) + 1)
     for step in range(1, epochs + 1):
-        z = np.clip(bias + np.bincount(sentence, w[words], len(doc)), -30, 30)
-        clean = np.exp(-np.bincount(doc, np.log1p(np.exp(z)), len(rows)))
-        slope = np.where(toxic, -clean / np.maximum(1 - clean, 1e-9), 1.0) * share
-        g = slope[doc] / (1 + np.exp(-z))
-        gradient = np.append(np.bincount(words, g[sentence], len(used)) + decay * np.sign(w), g.sum())
+        evidence = np.bincount(sentence, w[words], len(doc))
+        clean = (1 - UNEXPLAINED) * np.exp(-np.bincount(doc, sentence_excess(evidence, bias), len(rows)))
+        slope = np.where(toxic, -clean / (1 - clean), 1.0) * share
+        rise = np.where(evidence >= 0, slope[doc], 0)
+        g = rise * sigmoid(evidence + bias)
+        gradient = np.append(np.bincount(words, g[sentence], len(used)) + decay * np.sign(w), (g - rise * sigmoid(bias)).sum())
         m, v = 0.9 * m + 0.1 * gradient, 0.99 * v + 0.01 * gradient ** 2
         change = rate * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-4)
         w, bias = w - change[:-1], bias - change[-1]
@@ -136,17 +153,16 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: list[str]) -> Da
         def apply(texts):
             scores, spans = [], []
             for text in texts:
-                z, at, where = [], 0, []
+                evidence, at, where = [], 0, []
                 for part in text.translate(_CLEAN).split(b"\n"):
-                    # A sentence without evidence has no share, or very long texts would all score high.
-                    if (evidence := sum(map(known.__getitem__, set(part.split())))) > 0:
-                        z.append(evidence)
+                    if (found := sum(map(known.__getitem__, set(part.split())))) > 0:
+                        evidence.append(found)
                         where.append((at, len(part)))
                     at += len(part) + 1
-                z = np.clip(np.array(z) + bias, -30, 30)
-                scores.append(float(-np.expm1(-np.log1p(np.exp(z)).sum())))
-                spans.append([{"start": where[i][0], "length": where[i][1], "score": float(1 / (1 + np.exp(-z[i])))}
-                              for i in np.flatnonzero(z >= 0)])
+                evidence = np.array(evidence, float)
+                scores.append(float(-np.expm1(-sentence_excess(evidence, bias).sum())))
+                spans.append([{"start": where[i][0], "length": where[i][1], "score": float(sigmoid(evidence[i] + bias))}
+                              for i in np.flatnonzero(evidence + bias >= 0)])
             return scores, spans
         return apply
 

@@ -37,24 +37,26 @@ def judge_urls(pages: DataFrame, rules: DataFrame, keep: list[str], default: str
     null and verdict is `default`.  Repeated rows are judged alike; kept columns
     with the names of results are replaced.
     """
-    listed = rules.select(
-        F.concat("host", "path").alias("rule"), F.length("host").alias("host_length"),
-        F.length("path").alias("path_length"), F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest"),
-        "verdict").filter("rule is not null and verdict is not null")
-    # The lengths that rules have, one entry at most for each length of a host and of a path.
-    shapes = [F.struct(F.lit(r.host_length).alias("host_length"), F.lit(r.path_length).alias("path_length"))
-              for r in listed.select("host_length", "path_length").distinct().collect()]
-    none = F.array().cast("array<struct<host_length:int,path_length:int>>")
+    listed = rules.filter("host is not null and path is not null and verdict is not null").select(
+        F.col("host").alias("rule_host"), F.length("path").alias("path_length"), "verdict",
+        F.concat("host", "path").alias("rule"), F.sha2(F.concat_ws("\n", "host", "path"), 256).alias("digest")).distinct()
+    # The lengths that hosts of rules have: no more than the longest host has characters.
+    lengths = [r.n for r in listed.select(F.length("rule_host").alias("n")).distinct().collect()]
     host, path = url_parts(F.col("url"))
     urls = pages.select(host.alias("host"), path.alias("path")).distinct()
-    expressions = urls.select("host", "path", F.explode(F.array(*shapes) if shapes else none).alias("s")).filter(
-        (F.length("path") >= F.col("s.path_length"))
-        & ((F.length("host") == F.col("s.host_length"))
-           | (F.expr("substr(host, -s.host_length - 1, 1)") == ".") & (F.length("host") > F.col("s.host_length")))
-    ).select("host", "path", F.sha2(F.concat(
-        F.expr("right(host, s.host_length)"), F.lit("\n"), F.expr("left(path, s.path_length)")), 256).alias("full"))
-    short = lambda c: F.substring(c, 1, 2 * PREFIX_BYTES)
-    fitting = expressions.join(listed, (short("full") == short("digest")) & (F.col("full") == F.col("digest")))
+    suffixes = urls.select("host").distinct().select("host", F.explode(F.lit(lengths).cast("array<int>")).alias("host_length")).filter(
+        (F.length("host") == F.col("host_length"))
+        | (F.expr("substr(host, -host_length - 1, 1)") == ".") & (F.length("host") > F.col("host_length")))
+    # A URL is expanded only by the path lengths of rules for its own host.
+    shapes = suffixes.withColumn("rule_host", F.expr("right(host, host_length)")).join(
+        listed.select("rule_host", "path_length").distinct(), "rule_host")
+    expressions = urls.join(shapes, "host").filter(F.length("path") >= F.col("path_length")).select(
+        "host", "path", "host_length", F.sha2(F.concat_ws("\n", "rule_host", F.expr("left(path, path_length)")), 256).alias("full"))
+    # Rules are found by a short prefix of their digest; the few that share one are told apart by the whole of it.
+    short = lambda c: F.unhex(F.substring(c, 1, 2 * PREFIX_BYTES))
+    found = listed.groupBy(short("digest").alias("short")).agg(F.collect_list(F.struct("digest", "rule", "verdict")).alias("rules"))
+    fitting = expressions.withColumn("short", short("full")).join(found, "short").select(
+        "host", "path", "host_length", "full", F.inline("rules")).filter(F.col("full") == F.col("digest"))
     best = fitting.groupBy("host", "path").agg(F.max(F.struct(
         F.length("rule").alias("n"), "host_length", (F.col("verdict") == "block").alias("blocks"),
         "rule", "verdict")).alias("best"))

@@ -298,9 +298,9 @@ def with_revisits(records: DataFrame, order_by: str, min_bytes: int) -> DataFram
         "payload_bytes", F.octet_length("payload").cast("bigint")).withColumn("payload_digest", F.sha1("payload"))
     # Only payloads that occur again are looked up, and only by digest.
     repeated = sized.filter(F.col("payload_bytes") >= min_bytes).groupBy("payload_digest").agg(
-        F.max(F.struct(F.col(order_by), F.col("record_id"))).alias("kept"), F.count("*").alias("n")).filter("n > 1")
-    joined = sized.join(repeated.select("payload_digest", "kept"), "payload_digest", "left")
-    again = F.coalesce((F.col("payload_bytes") >= min_bytes) & (F.col(order_by) < F.col(f"kept.{order_by}")), F.lit(False))
+        F.max(F.struct(F.col(order_by), F.col("record_id"))).alias("\u0001kept"), F.count("*").alias("n")).filter("n > 1")
+    joined = sized.join(repeated.select("payload_digest", "\u0001kept"), "payload_digest", "left")
+    again = F.coalesce((F.col("payload_bytes") >= min_bytes) & (F.col(order_by) < F.col("\u0001kept")[order_by]), F.lit(False))
     return joined.withColumn("record_type", F.when(again, "revisit").otherwise("response")).withColumn(
-        "refers_to", F.when(again, F.col("kept.record_id"))).withColumn(
-        "payload", F.when(~again, F.col("payload"))).drop("kept")
+        "refers_to", F.when(again, F.col("\u0001kept")["record_id"])).withColumn(
+        "payload", F.when(~again, F.col("payload"))).drop("\u0001kept")

@@ -60,6 +60,18 @@ def test_packing_round_trip(docs, nothing):
     assert pack(nothing).count() == 0
 
 
+def test_very_long_white_space_is_encoded():
+    from tokenizers import Tokenizer
+    folder = os.environ["TOKENIZER_DIR"]
+    library = Tokenizer.from_file(f"{folder}/byte_bpe_50k.json")
+    with open(f"{folder}/byte_bpe_50k.tiktoken", "rb") as file:
+        encode = packing.load_encoder(file.read(), {"<|endoftext|>": 50256})
+    million, long = 1_000_000, 5_000
+    for text in (" " * million, "\n" * million, "a" + " \n\x85" * long + "<|endoftext|>" + " " * long + "b" + "\u3000 " * long + "\x1c.",
+                 " " * long + "\n" + "é", "\t" * long + " 's", "x" + " " * 4095 + "y" + " " * 4096 + "z" + " " * 4097):
+        assert encode(text.encode()).tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_buckets_hold_one_length(docs, spark, tmp_path):
     sequences = packing.pack(docs, os.environ["TOKENIZER_DIR"] + "/byte_bpe_50k.tiktoken", {}, 1, ["doc_id"])
     packing.write_buckets(sequences, str(tmp_path / "buckets"))
@@ -129,6 +141,17 @@ def test_toxicity_learns_sentences_from_documents(spark, nothing):
     for r in held_out:
         assert all("vileword" in r.text.encode()[s.start:s.start + s.length].decode() for s in r.offending)
     assert [r.score for r in rows if r.doc_id >= 900] == [0, 0, 0]
+    # The score is the noisy-or that was fitted: sentences of the same words, weighed one by one.
+    weight = lambda word: sum(model.weights[i] for i in set(toxicity._features(word)))
+    for r in held_out:
+        clean = 1.0
+        for sentence in r.text.lower().split("."):
+            evidence = sum(weight(w.encode()) for w in set(sentence.split()))
+            if evidence > 0:
+                clean *= (1 + np.exp(model.bias)) / (1 + np.exp(model.bias + evidence))
+        assert r.score == pytest.approx(1 - clean, abs=1e-6)
+    long = spark.createDataFrame([(". ".join(r.text for r in held_out if r.doc_id % 3) * 50,)], "text string")
+    assert toxicity.score_toxicity(long, model, []).first().score < 0.5
     unlabelled = toxicity.fit_toxicity(docs, labels.limit(0))
     assert all(r.score < 0.5 for r in toxicity.score_toxicity(docs, unlabelled, ["doc_id"]).collect())
     assert toxicity.score_toxicity(nothing, model, ["doc_id"]).count() == 0
