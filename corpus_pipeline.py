@@ -42,7 +42,9 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents drawn to the target weights; one that is drawn twice has two rows."""
-    return jobs.mixed_documents(docs).select(*docs.columns)
+    # The mixture numbers its draws in a column epoch; one that the documents have themselves is kept aside.
+    mixed = jobs.mixed_documents(docs.withColumnRenamed("epoch", "own epoch"))
+    return mixed.drop("epoch").withColumnRenamed("own epoch", "epoch").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
