@@ -86,12 +86,12 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     named = {f"\u0001{k}": v for k, v in weights.items()}
     plan = staged(leaf_budgets(leaves, path, named, share * total, max_epochs).select(
         *path, "rows", F.when(F.col("tokens") > 0, F.floor(F.col("budget") / F.col("tokens"))).otherwise(
-            F.lit(1)).cast("int").alias("epochs"),
+            F.lit(1)).cast("int").alias("\u0001epochs"),
         F.when(F.col("tokens") > 0, F.col("budget") % F.col("tokens")).otherwise(F.lit(0.0)).alias("rest")), "mix-plan")
 
     # The last epoch's order is that of a hash in [0, 1).  A leaf's rows are summed in ranges of it, and only
     # the range where the budget ends is looked at row by row, so a hot leaf is never sorted in one task.
-    place = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "epochs", "\u0001row"), 11) / float(1 << 53))
+    place = (F.shiftrightunsigned(F.xxhash64(F.lit(seed), "\u0001epochs", "\u0001row"), 11) / float(1 << 53))
     drawn = sizes.join(plan, path).withColumn("place", place).withColumn(
         "range", F.floor(F.col("place") * F.ceil(F.col("rows") / BUCKET_ROWS)))
     up_to = lambda by, at: Window.partitionBy(*by).orderBy(at).rangeBetween(Window.unboundedPreceding, 0)
@@ -103,7 +103,7 @@ def mix(docs: DataFrame, levels: dict[str, Column], weights: dict[str, dict[str,
     limits = inside.groupBy(*path).agg(F.min(F.when(F.col("end") > F.col("rest"), F.col("place"))).alias("limit"))
     # These names meet the input's columns, which may be called the same.
     plan = staged(plan.join(limits, path, "left").select(
-        *path, F.col("epochs").alias("\u0001epochs"), F.col("limit").alias("\u0001limit")), "mix-limits")
+        *path, "\u0001epochs", F.col("limit").alias("\u0001limit")), "mix-limits")
     draws = F.col("\u0001epochs") + F.coalesce(place < F.col("\u0001limit"), F.lit(False)).cast("int")
     return placed.join(plan, path).select(
         *[c for c in docs.columns if c != "epoch"],
