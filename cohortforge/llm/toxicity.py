@@ -101,13 +101,14 @@ def training_sample(docs: DataFrame, labels: DataFrame, max_documents: int, max_
     return docs.filter(F.octet_length("text") <= max_bytes).join(F.broadcast(chosen), "doc_id").select("text", "toxic")
 
 
-def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_bytes: int = 200_000,
+def fit_toxicity(docs: DataFrame, labels: DataFrame, max_documents: int = 4_000, max_bytes: int = 50_000,
                  epochs: int = 150, rate: float = 0.1, decay: float = 2e-4) -> ToxicityModel:
     """Fit the word weights to document labels.
 
     `labels` has doc_id and toxic (0 or 1).  The model is fitted to a bounded
-    sample (see `training_sample`); a task handles a slice of it at a time.  Without
-    any labelled document the model scores every text near 0.
+    sample (see `training_sample`), whose features come to the driver: at most
+    max_documents * max_bytes bytes of text, 200 MB by default.  Without any
+    labelled document the model scores every text near 0.
     """
     sample = training_sample(docs, labels, max_documents, max_bytes)
     rows = with_text_columns(sample, _sentence_features, "words binary, sizes binary", ["toxic"]).collect()
