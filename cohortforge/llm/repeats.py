@@ -33,8 +33,8 @@ from cohortforge.llm.columns import staged
 GRAM = 32
 BLOCK = 1 << 19             # bytes whose grams are hashed at a time
 PAD = 0xFF                  # no byte of UTF-8
-TASK_CONTEXTS = 100_000     # contexts interleaved in one task, on average; an anchor with more is cut up
-MAX_COMMON = 100_000        # anchors cut up, the most common first; any other has under 1/100,000 of all contexts
+TASK_CONTEXTS = 100_000     # contexts interleaved in one task, on average
+COMMON = 20_000             # an anchor that occurs more often is cut up
 
 
 def _sliding(values: np.ndarray, size: int, best) -> np.ndarray:
@@ -232,10 +232,14 @@ def _keyed(docs: DataFrame) -> DataFrame:
         "\u0001tie": F.xxhash64(F.coalesce("text", F.lit("")))})
 
 
-def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK_CONTEXTS) -> DataFrame:
+def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK_CONTEXTS,
+                   common_from: int = COMMON) -> DataFrame:
     """One row (doc, tie, spans) per text with repeats; spans are (start, end) in bytes and may overlap.
 
-    About task_contexts contexts are compared in one task.
+    About task_contexts contexts are compared in one task.  Anchors that occur
+    more than common_from times are cut up, all of them.  The program that
+    runs the job holds their hashes: 8 bytes for every common_from anchors of the
+    corpus at most.
     """
     texts = _keyed(docs).filter(F.octet_length("text") >= length).select(
         F.col("\u0001doc").alias("doc"), F.col("\u0001tie").alias("tie"), F.col("text").cast("binary").alias("text"))
@@ -243,16 +247,16 @@ def repeated_spans(docs: DataFrame, length: int = 100, task_contexts: int = TASK
     found = anchors.withColumn("n", F.sum("times").over(Window.partitionBy("gram"))).filter("times = 0 or n > 1")
     positions = staged(found.groupBy("doc", "tie").agg(
         F.collect_set("at").alias("positions"),
-        F.collect_set(F.when(F.col("n") > task_contexts, F.struct("gram", "n"))).alias("common")), "anchors")
+        F.collect_set(F.when(F.col("n") > common_from, F.struct("gram", "n"))).alias("common")), "anchors")
     count = positions.agg(F.sum(F.size("positions"))).first()[0] or 0
-    common = positions.select(F.inline("common")).distinct().orderBy(F.desc("n"), "gram").limit(MAX_COMMON).collect()
+    common = positions.select(F.inline("common")).distinct().toArrow()
     around = texts.join(positions, ["doc", "tie"]).select("doc", "tie", "text", "positions").sortWithinPartitions(
-        "doc", "tie").mapInArrow(_context_rows(length, np.array([r.gram for r in common], np.int64).view(np.uint64)),
+        "doc", "tie").mapInArrow(_context_rows(length, common["gram"].to_numpy().view(np.uint64)),
                                  "doc bigint, tie bigint, at int, end int, context binary, single boolean")
     # Spans that are known already go along with any of the tasks.
     key = F.when(F.col("context").isNull(), F.xxhash64("doc", "at")).when(F.col("single"), F.xxhash64("context")).otherwise(
         F.xxhash64(F.substring("context", length - GRAM + 1, GRAM)))
-    strings = (length - GRAM + 1) * sum(r.n for r in common)
+    strings = (length - GRAM + 1) * int(common["n"].to_numpy().sum())
     spans = around.repartition((count + strings) // task_contexts + 1, key).mapInArrow(
         _span_rows(length), "doc bigint, tie bigint, start int, end int")
     return staged(spans.groupBy("doc", "tie").agg(F.collect_set(F.struct("start", "end")).alias("spans")), "spans")

@@ -112,7 +112,7 @@ def test_passages_in_very_many_contexts(spark, monkeypatch):
     cut_up = []
     context_rows = repeats._context_rows
     monkeypatch.setattr(repeats, "_context_rows", lambda length, common: cut_up.append(len(common)) or context_rows(length, common))
-    spans = {s.doc: repeats.merged(s.spans) for s in repeats.repeated_spans(docs, 40, task_contexts=50).collect()}
+    spans = {s.doc: repeats.merged(s.spans) for s in repeats.repeated_spans(docs, 40, task_contexts=50, common_from=50).collect()}
     assert cut_up[0] >= 2
     want = plain_repeats(rows, 40)
     for i, text in rows:
@@ -145,7 +145,7 @@ def test_repeated_rows_lose_nothing_to_each_other(spark, partitions):
     got = [((r.doc_id, r.whole), bytes(r.kept)) for r in repeats.without_repeats(docs, 100).collect()]
     assert Counter(got) == Counter((r, want[r]) for r in rows)
     short = spark.createDataFrame([(1, a[:45])] * 6 + [(2, a[:45])], "doc_id bigint, text string").repartition(partitions)
-    assert {s.doc for s in repeats.repeated_spans(short, 40, task_contexts=5).collect()} == {2}      # contexts cut up
+    assert {s.doc for s in repeats.repeated_spans(short, 40, task_contexts=5, common_from=5).collect()} == {2}      # contexts cut up
 
 
 @pytest.mark.parametrize("length", [100, 143, 144, 300])
