@@ -145,8 +145,8 @@ def _anchor_rows(length: int):
 def _context_rows(length: int, common: np.ndarray):
     """Text around repeated anchors, `reach` bytes before and `length` bytes from the anchor on.
 
-    Contexts of the `common` anchors (gram hashes) come as their single strings,
-    in place and with padding around them.
+    Contexts of the `common` anchors (gram hashes) come as their single strings.
+    A string that holds several such anchors comes once, and `at` is its start.
     """
     reach = length - GRAM
     pad = bytes([PAD])
@@ -169,7 +169,7 @@ def _context_rows(length: int, common: np.ndarray):
                     continue
                 last = doc, tie
                 padded = pad * reach + text + pad * length
-                positions, known = sorted(positions), []
+                positions, known, fresh = sorted(positions), [], 0      # strings from `fresh` on were not cut out yet
                 for at, cut in zip(positions, is_common(text, positions)):
                     context = padded[at:at + reach + length]
                     if context in seen:
@@ -177,13 +177,15 @@ def _context_rows(length: int, common: np.ndarray):
                     elif not cut:
                         rows.append((doc, tie, at, None, context, False))
                     else:
-                        for i in range(max(0, reach - at), min(reach, len(text) - length - at + reach) + 1):
-                            single = pad * i + context[i:i + length] + pad * (reach - i)
+                        end = min(at, len(text) - length) + 1
+                        for start in range(max(fresh, at - reach), end):
+                            single = text[start:start + length]
                             if single in seen:
-                                known.append({"start": at - reach + i, "end": at - reach + i + length})
+                                known.append({"start": start, "end": start + length})
                             else:
                                 seen.add(single)
-                                rows.append((doc, tie, at, None, single, True))
+                                rows.append((doc, tie, start, None, single, True))
+                        fresh = max(fresh, end)
                     seen.add(context)
                 rows.extend((doc, tie, start, end, None, False) for start, end in merged(known))
             columns = list(zip(*rows)) or [()] * 6
@@ -196,6 +198,11 @@ def _context_rows(length: int, common: np.ndarray):
 def _span_rows(length: int):
     reach = length - GRAM
 
+    def places(table: pa.Table) -> np.ndarray:
+        # Rows of one document may come from several tasks, each with the same places.
+        key = np.stack([table[c].to_numpy() for c in ("doc", "tie", "at")])
+        return np.cumsum((np.diff(key, prepend=key[:, :1]) != 0).any(axis=0))
+
     def run(batches):
         filled = [batch for batch in batches if batch.num_rows]
         if not filled:
@@ -205,13 +212,21 @@ def _span_rows(length: int):
         yield from known.rename_columns(["doc", "tie", "start", "end"]).to_batches()
         table = table.filter(pa.compute.is_null(table["end"])).sort_by(
             [("doc", "ascending"), ("tie", "ascending"), ("at", "ascending")])
+        # Equal single strings are in one task, the oldest first.
+        singles = table.filter(table["single"])
+        if singles.num_rows:
+            text = singles["context"].combine_chunks().dictionary_encode().indices.to_numpy()
+            place = places(singles)
+            first = np.unique(text, return_index=True)[1]
+            again = singles.filter(pa.array(place != place[first][text]))
+            yield pa.RecordBatch.from_arrays(
+                [again[c].combine_chunks() for c in ("doc", "tie", "at")]
+                + [pa.array(again["at"].to_numpy() + np.int32(length))], names=["doc", "tie", "start", "end"])
+        table = table.filter(pa.compute.invert(table["single"]))
         if not table.num_rows:
             return
         contexts = np.frombuffer(b"".join(table["context"].to_pylist()), np.uint8).reshape(table.num_rows, -1)
-        # Rows of one document may come from several tasks, each with the same places.
-        key = np.stack([table[c].to_numpy() for c in ("doc", "tie", "at")])
-        places = np.cumsum((np.diff(key, prepend=key[:, :1]) != 0).any(axis=0))
-        marks = repeated_starts(contexts, length, places)
+        marks = repeated_starts(contexts, length, places(table))
         starts = marks.shape[1]
         marks &= (contexts[:, :starts] != PAD) & (contexts[:, length - 1:] != PAD)
         edges = np.diff(np.pad(marks, ((0, 0), (1, 1))).astype(np.int8), axis=1)
