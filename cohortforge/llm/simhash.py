@@ -87,7 +87,8 @@ def fingerprint_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         _pivot_distances(F.col("simhash"), PIVOTS_PER_LONG).alias("far"),
         # The bits outside the blocks tell which choice of blocks the key is for.
         F.explode(F.array(*[F.col("simhash").bitwiseAND(m).bitwiseOR(t) for m, t in masks])).alias("key"))
-    a, b = keyed.alias("a"), keyed.alias("b")
+    # Spark estimates the size of `keyed` without the rows that explode adds, and would broadcast far too much of it.
+    a, b = keyed.alias("a"), keyed.alias("b").hint("merge")
     return a.join(b, (F.col("a.key") == F.col("b.key")) & (F.col("a.simhash") < F.col("b.simhash"))
                   & _pivots_allow("a.near", "b.near", max_distance) & _pivots_allow("a.far", "b.far", max_distance)
                   & (F.bit_count(F.col("a.simhash").bitwiseXOR(F.col("b.simhash"))) <= max_distance)

@@ -84,6 +84,13 @@ def test_all_close_fingerprints_are_linked(spark):
     assert sorted(map(tuple, got)) == sorted(want)
 
 
+def test_fingerprint_links_are_joined_by_shuffle(spark):
+    # A table small enough to be broadcast, before each of its fingerprints becomes twenty keys.
+    links = simhash.fingerprint_links(spark.range(1000).withColumnRenamed("id", "simhash"), 3)
+    plan = links._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (95, 100), (7, 7)] + [(200, 200 + i) for i in range(50)]
     roots = {r.node: r.root for r in components.connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
