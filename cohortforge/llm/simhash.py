@@ -100,10 +100,12 @@ def _grouped(rows: DataFrame, max_distance: int) -> DataFrame:
     # Copies collapse here, before anything is compared.
     distinct = staged(rows.groupBy("simhash").agg(F.min("doc_id").alias("first_id")), "distinct")
     roots = connected_components(fingerprint_links(distinct.select("simhash"), max_distance))
-    linked = distinct.join(roots, distinct.simhash == roots.node, "left").select(
+    # These tables grow with the corpus. Their files are far smaller than their rows in memory, so Spark, going by
+    # the size of files, would broadcast them through the driver.
+    linked = distinct.join(roots.hint("merge"), distinct.simhash == roots.node, "left").select(
         "simhash", "first_id", F.coalesce("root", "simhash").alias("root"))
-    groups = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
-    return rows.join(groups.select("simhash", "root", "component_id"), "simhash")
+    groups = linked.join(linked.groupBy("root").agg(F.min("first_id").alias("component_id")).hint("merge"), "root")
+    return rows.join(groups.select("simhash", "root", "component_id").hint("merge"), "simhash")
 
 
 def near_duplicate_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int = 3) -> DataFrame:

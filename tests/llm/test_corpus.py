@@ -91,6 +91,12 @@ def test_fingerprint_links_are_joined_by_shuffle(spark):
     assert "SortMergeJoin" in plan and "Broadcast" not in plan
 
 
+def test_near_duplicate_groups_stay_out_of_the_driver(spark, docs):
+    # Tables of one row for each document or fingerprint grow with the corpus, however small their files are.
+    plan = simhash.near_duplicate_groups(docs)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_connected_components(spark):
     chain = [(i, i + 1) for i in range(40)] + [(100, 90), (90, 100), (95, 100), (7, 7)] + [(200, 200 + i) for i in range(50)]
     roots = {r.node: r.root for r in components.connected_components(spark.createDataFrame(chain, "a bigint, b bigint")).collect()}
